@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import clip, finite, ratio_minus_one, safe_div
-from candlewick.functions.windows import KEY, TIME, rolling, running_total, series_window
+from candlewick.functions.windows import KEY, TIME, running_total, series_window, trailing
 
 RETURN_PERIODS = (1, 3, 5, 10, 20)
 VOLATILITY_PERIODS = (5, 10, 20)
@@ -27,11 +27,35 @@ SLOPE_PERIODS = (20, 50)
 DRAWDOWN_PERIODS = (20, 50)
 
 
+def _staged(df: DataFrame, windows: dict, results: dict) -> DataFrame:
+    """Compute window aggregates into temporary columns, then results from those columns.
+
+    Keeping each window expression in its own column, and the arithmetic on
+    column references, keeps expression trees small: helpers such as
+    ``safe_div`` and ``clip`` repeat their argument, which would otherwise
+    copy whole window expressions several times into one projection.
+    """
+    df = df.withColumns(windows)
+    return df.withColumns(results).drop(*windows.keys())
+
+
+def _rolling_cols(prefix: str, fn, x: str, n: int, w) -> dict:
+    frame = trailing(w, n)
+    return {f"{prefix}_n": F.count(F.col(x)).over(frame), f"{prefix}_v": fn(F.col(x)).over(frame)}
+
+
+def _gated(prefix: str, n: int):
+    return F.when(F.col(f"{prefix}_n") == F.lit(n), F.col(f"{prefix}_v"))
+
+
 def add_returns(df: DataFrame, periods: Iterable[int] = RETURN_PERIODS, key=KEY, time=TIME) -> DataFrame:
     """``ret_n = close[i] / close[i-n] - 1``; NULL for ``i < n`` or a zero base."""
     w = series_window(key, time)
-    return df.withColumns(
-        {f"ret_{n}": ratio_minus_one("close", F.lag("close", n).over(w)) for n in periods}
+    periods = tuple(periods)
+    return _staged(
+        df,
+        {f"_lag{n}": F.lag("close", n).over(w) for n in periods},
+        {f"ret_{n}": ratio_minus_one("close", f"_lag{n}") for n in periods},
     )
 
 
@@ -40,15 +64,21 @@ def add_volatility(df: DataFrame, periods: Iterable[int] = VOLATILITY_PERIODS, k
     if "ret_1" not in df.columns:
         df = add_returns(df, (1,), key, time)
     w = series_window(key, time)
-    return df.withColumns(
-        {f"vol_{n}": finite(rolling(F.stddev_samp, "ret_1", n, w)) for n in periods}
-    )
+    periods = tuple(periods)
+    windows = {}
+    for n in periods:
+        windows.update(_rolling_cols(f"_vol{n}", F.stddev_samp, "ret_1", n, w))
+    return _staged(df, windows, {f"vol_{n}": finite(_gated(f"_vol{n}", n)) for n in periods})
 
 
 def add_sma(df: DataFrame, periods: Iterable[int] = SMA_PERIODS, key=KEY, time=TIME) -> DataFrame:
     """``sma{n}``: mean close over n bars; first value at row n - 1."""
     w = series_window(key, time)
-    return df.withColumns({f"sma{n}": rolling(F.avg, "close", n, w) for n in periods})
+    periods = tuple(periods)
+    windows = {}
+    for n in periods:
+        windows.update(_rolling_cols(f"_sma{n}", F.avg, "close", n, w))
+    return _staged(df, windows, {f"sma{n}": _gated(f"_sma{n}", n) for n in periods})
 
 
 def add_price_to_sma(df: DataFrame, periods: Iterable[int] = SMA_PERIODS, key=KEY, time=TIME) -> DataFrame:
@@ -67,17 +97,21 @@ def add_sma_slope(df: DataFrame, periods: Iterable[int] = SLOPE_PERIODS, lag: in
     if missing:
         df = add_sma(df, missing, key, time)
     w = series_window(key, time)
-    return df.withColumns(
-        {f"slope_sma{n}": F.col(f"sma{n}") - F.lag(f"sma{n}", lag).over(w) for n in periods}
+    return _staged(
+        df,
+        {f"_slag{n}": F.lag(f"sma{n}", lag).over(w) for n in periods},
+        {f"slope_sma{n}": F.col(f"sma{n}") - F.col(f"_slag{n}") for n in periods},
     )
 
 
 def add_drawdown(df: DataFrame, periods: Iterable[int] = DRAWDOWN_PERIODS, key=KEY, time=TIME) -> DataFrame:
     """``dd_n = close / (highest close of n bars) - 1``; first value at row n - 1."""
     w = series_window(key, time)
-    return df.withColumns(
-        {f"dd_{n}": ratio_minus_one("close", rolling(F.max, "close", n, w)) for n in periods}
-    )
+    periods = tuple(periods)
+    windows = {}
+    for n in periods:
+        windows.update(_rolling_cols(f"_dd{n}", F.max, "close", n, w))
+    return _staged(df, windows, {f"dd_{n}": ratio_minus_one("close", _gated(f"_dd{n}", n)) for n in periods})
 
 
 def add_range_pct(df: DataFrame) -> DataFrame:
@@ -100,61 +134,72 @@ def add_rsi(df: DataFrame, period: int = 14, key=KEY, time=TIME) -> DataFrame:
     loss is 0, so a steadily rising series scores 0, not 1.
     """
     w = series_window(key, time)
-    d = F.coalesce(F.col("close") - F.lag("close", 1).over(w), F.lit(0.0))
-    frame = w.rowsBetween(-(period - 1), 0)
-    gain = F.avg(F.when(d > 0, d).otherwise(F.lit(0.0))).over(frame)
-    loss = F.avg(F.when(d < 0, -d).otherwise(F.lit(0.0))).over(frame)
-    full = F.count(F.lit(1)).over(frame) == F.lit(period)
-    rsi = F.when(full & (loss > 0), F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / loss))
-    rsi = F.coalesce(finite(rsi), F.lit(50.0))
-    return df.withColumn(f"rsi_{period}", (rsi - F.lit(50.0)) / F.lit(50.0))
+    df = df.withColumn("_d", F.coalesce(F.col("close") - F.lag("close", 1).over(w), F.lit(0.0)))
+    df = df.withColumns({
+        "_gain": F.when(F.col("_d") > 0, F.col("_d")).otherwise(F.lit(0.0)),
+        "_loss": F.when(F.col("_d") < 0, -F.col("_d")).otherwise(F.lit(0.0)),
+    })
+    frame = trailing(w, period)
+    df = df.withColumns({
+        "_g": F.avg("_gain").over(frame),
+        "_l": F.avg("_loss").over(frame),
+        "_n": F.count(F.lit(1)).over(frame),
+    })
+    rs = F.when((F.col("_n") == F.lit(period)) & (F.col("_l") > 0), F.col("_g") / F.col("_l"))
+    df = df.withColumn("_rsi", F.coalesce(finite(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + rs)), F.lit(50.0)))
+    df = df.withColumn(f"rsi_{period}", (F.col("_rsi") - F.lit(50.0)) / F.lit(50.0))
+    return df.drop("_d", "_gain", "_loss", "_g", "_l", "_n", "_rsi")
 
 
 def add_bollinger_position(df: DataFrame, period: int = 20, width: float = 2.0, key=KEY, time=TIME) -> DataFrame:
     """``bb_position = (close - sma) / (width * sample sd)`` limited to [-1, 1]; 0 when undefined."""
     w = series_window(key, time)
-    mean = rolling(F.avg, "close", period, w)
-    sd = rolling(F.stddev_samp, "close", period, w)
-    pos = clip(safe_div(F.col("close") - mean, F.lit(width) * sd), -1.0, 1.0)
-    return df.withColumn("bb_position", F.coalesce(pos, F.lit(0.0)))
+    windows = {**_rolling_cols("_bbm", F.avg, "close", period, w), "_bbs_v": F.stddev_samp("close").over(trailing(w, period))}
+    df = df.withColumns(windows)
+    df = df.withColumn("_bbz", safe_div(F.col("close") - _gated("_bbm", period),
+                                        F.lit(width) * F.when(F.col("_bbm_n") == F.lit(period), F.col("_bbs_v"))))
+    df = df.withColumn("bb_position", F.coalesce(clip("_bbz", -1.0, 1.0), F.lit(0.0)))
+    return df.drop(*windows.keys(), "_bbz")
 
 
 def add_momentum(df: DataFrame, near: int = 10, far: int = 12, key=KEY, time=TIME) -> DataFrame:
     """``momentum_10 = close / mean(close[i-12..i-10]) - 1``; NULL for ``i < 12``."""
     frame = series_window(key, time).rowsBetween(-far, -near)
-    base = F.when(F.count("close").over(frame) == F.lit(far - near + 1), F.avg("close").over(frame))
-    return df.withColumn(f"momentum_{near}", ratio_minus_one("close", base))
-
-
-def true_range(w) -> "F.Column":
-    """Largest of ``high - low`` and the gaps to the previous close; NULL without high or low."""
-    prev = F.lag("close", 1).over(w)
-    hl = F.col("high") - F.col("low")
-    tr = F.greatest(hl, F.abs(F.col("high") - prev), F.abs(F.col("low") - prev))
-    return F.when(F.col("high").isNotNull() & F.col("low").isNotNull(), tr)
+    base = F.when(F.col("_mom_n") == F.lit(far - near + 1), F.col("_mom_v"))
+    return _staged(
+        df,
+        {"_mom_n": F.count("close").over(frame), "_mom_v": F.avg("close").over(frame)},
+        {f"momentum_{near}": ratio_minus_one("close", base)},
+    )
 
 
 def add_atr(df: DataFrame, period: int = 14, key=KEY, time=TIME) -> DataFrame:
     """``atr_14``: simple mean true range over the period, divided by the close."""
     w = series_window(key, time)
-    df = df.withColumn("_tr", true_range(w))
-    return df.withColumn(f"atr_{period}", safe_div(rolling(F.avg, "_tr", period, w), "close")).drop("_tr")
+    df = df.withColumn("_prev", F.lag("close", 1).over(w))
+    hl = F.col("high") - F.col("low")
+    tr = F.greatest(hl, F.abs(F.col("high") - F.col("_prev")), F.abs(F.col("low") - F.col("_prev")))
+    df = df.withColumn("_tr", F.when(F.col("high").isNotNull() & F.col("low").isNotNull(), tr))
+    out = _staged(df, _rolling_cols("_atr", F.avg, "_tr", period, w),
+                  {f"atr_{period}": safe_div(_gated("_atr", period), "close")})
+    return out.drop("_prev", "_tr")
 
 
 def add_volume_ratio(df: DataFrame, period: int = 20, key=KEY, time=TIME) -> DataFrame:
     """``volume_sma_ratio = volume / mean volume of the last 20 bars (current included) - 1``."""
     w = series_window(key, time)
-    return df.withColumn("volume_sma_ratio", ratio_minus_one("volume", rolling(F.avg, "volume", period, w)))
+    return _staged(df, _rolling_cols("_vr", F.avg, "volume", period, w),
+                   {"volume_sma_ratio": ratio_minus_one("volume", _gated("_vr", period))})
 
 
 def add_stochastic_k(df: DataFrame, period: int = 14, key=KEY, time=TIME) -> DataFrame:
     """``stoch_k = (close - lowest low) / (highest high - lowest low)`` in [0, 1]; 0.5 when undefined."""
     w = series_window(key, time)
-    lo = rolling(F.min, "low", period, w)
-    hi = F.when(F.count("high").over(w.rowsBetween(-(period - 1), 0)) == F.lit(period),
-                F.max("high").over(w.rowsBetween(-(period - 1), 0)))
-    k = clip(safe_div(F.col("close") - lo, hi - lo), 0.0, 1.0)
-    return df.withColumn("stoch_k", F.coalesce(k, F.lit(0.5)))
+    windows = {**_rolling_cols("_lo", F.min, "low", period, w), **_rolling_cols("_hi", F.max, "high", period, w)}
+    df = df.withColumns(windows)
+    df = df.withColumn("_k", safe_div(F.col("close") - _gated("_lo", period), _gated("_hi", period) - _gated("_lo", period)))
+    df = df.withColumn("stoch_k", F.coalesce(clip("_k", 0.0, 1.0), F.lit(0.5)))
+    return df.drop(*windows.keys(), "_k")
 
 
 def add_obv_change(df: DataFrame, period: int = 10, key=KEY, time=TIME) -> DataFrame:
@@ -165,10 +210,11 @@ def add_obv_change(df: DataFrame, period: int = 10, key=KEY, time=TIME) -> DataF
     The change is 0 where undefined: the first ``period + 1`` rows and a zero base.
     """
     w = series_window(key, time)
-    step = F.coalesce(F.col("volume"), F.lit(0.0)) * F.signum(F.col("close") - F.lag("close", 1).over(w))
-    df = df.withColumn("_obv", running_total(step, w))
-    change = ratio_minus_one("_obv", F.lag("_obv", period).over(w))
-    return df.withColumn("obv_change", F.coalesce(change, F.lit(0.0))).drop("_obv")
+    df = df.withColumn("_step", F.coalesce(F.col("volume"), F.lit(0.0)) * F.signum(F.col("close") - F.lag("close", 1).over(w)))
+    df = df.withColumn("_obv", running_total("_step", w))
+    df = df.withColumn("_obv_lag", F.lag("_obv", period).over(w))
+    df = df.withColumn("obv_change", F.coalesce(ratio_minus_one("_obv", "_obv_lag"), F.lit(0.0)))
+    return df.drop("_step", "_obv", "_obv_lag")
 
 
 def add_direction_label(df: DataFrame, horizon: int = 1, key=KEY, time=TIME, tail: str = "zero") -> DataFrame:
@@ -179,14 +225,15 @@ def add_direction_label(df: DataFrame, horizon: int = 1, key=KEY, time=TIME, tai
     (``tail="null"``).
     """
     w = series_window(key, time)
-    future = F.lead("close", horizon).over(w)
+    df = df.withColumn("_future", F.lead("close", horizon).over(w))
+    future = F.col("_future")
     up = F.when(F.col("close") == 0, future > 0).otherwise(
         (F.try_divide(future, F.col("close")) - F.lit(1.0)) > 0
     )
     label = F.coalesce(up, F.lit(False)).cast("int")
     if tail == "null":
         label = F.when(future.isNotNull(), label)
-    return df.withColumn("target", label)
+    return df.withColumn("target", label).drop("_future")
 
 
 def add_sequence(df: DataFrame, key=KEY, time=TIME, name: str = "seq") -> DataFrame:
