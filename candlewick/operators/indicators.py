@@ -244,3 +244,80 @@ def add_sequence(df: DataFrame, key=KEY, time=TIME, name: str = "seq") -> DataFr
 def ticker_rows(key: str = KEY) -> "F.Column":
     """Number of rows of the current row's ticker."""
     return F.count(F.lit(1)).over(Window.partitionBy(key))
+
+
+# DuckDB statements of the window indicators, over a view named file_bars. They restate
+# the rules above independently: current bars, then each formula with SQL windows.
+_PRICED_BARS_CTE = """
+WITH prepared AS (
+  SELECT upper(regexp_replace(source_file, '\\.[cC][sS][vV]$', '')) AS ticker,
+         CASE WHEN regexp_matches(substr(date, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN CAST(try_strptime(substr(date, 1, 10), '%Y-%m-%d') AS TIMESTAMP) END AS date,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+         CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+         loaded_at
+  FROM file_bars
+), ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY ticker, date
+      ORDER BY loaded_at DESC, close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+               low DESC NULLS LAST, volume DESC NULLS LAST, adj_close DESC NULLS LAST) AS rn
+  FROM prepared WHERE date IS NOT NULL
+), bars AS (
+  SELECT ticker, date, open, high, low, close, volume FROM ranked WHERE rn = 1 AND close IS NOT NULL
+)
+"""
+
+
+def _div(a: str, b: str) -> str:
+    return f"(CASE WHEN ({b}) IS NULL OR ({b}) = 0 OR NOT isfinite(({a}) / ({b})) THEN NULL ELSE ({a}) / ({b}) END)"
+
+
+def _roll(fn: str, x: str, n: int) -> str:
+    frame = f"OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"(CASE WHEN count({x}) {frame} = {n} THEN {fn}({x}) {frame} END)"
+
+
+_W = "OVER (PARTITION BY ticker ORDER BY date)"
+
+RETURNS_SQL = _PRICED_BARS_CTE + "SELECT ticker, date, " + ", ".join(
+    f"{_div('close', f'lag(close, {n}) {_W}')} - 1 AS ret_{n}" for n in RETURN_PERIODS) + " FROM bars"
+
+VOLATILITY_SQL = _PRICED_BARS_CTE + (
+    f", r AS (SELECT ticker, date, {_div('close', f'lag(close, 1) {_W}')} - 1 AS ret_1 FROM bars) "
+    "SELECT ticker, date, " + ", ".join(f"{_roll('stddev_samp', 'ret_1', n)} AS vol_{n}" for n in VOLATILITY_PERIODS)
+    + " FROM r")
+
+SMA_SQL = _PRICED_BARS_CTE + "SELECT ticker, date, " + ", ".join(
+    f"{_roll('avg', 'close', n)} AS sma{n}" for n in SMA_PERIODS) + " FROM bars"
+
+DRAWDOWN_SQL = _PRICED_BARS_CTE + "SELECT ticker, date, " + ", ".join(
+    f"{_div('close', _roll('max', 'close', n))} - 1 AS dd_{n}" for n in DRAWDOWN_PERIODS) + " FROM bars"
+
+RANGE_PCT_SQL = _PRICED_BARS_CTE + f"SELECT ticker, date, {_div('high - low', 'close')} AS range_pct FROM bars"
+
+MOMENTUM_SQL = _PRICED_BARS_CTE + (
+    "SELECT ticker, date, "
+    + _div("close", "CASE WHEN count(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 12 PRECEDING "
+           "AND 10 PRECEDING) = 3 THEN avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 12 "
+           "PRECEDING AND 10 PRECEDING) END")
+    + " - 1 AS momentum_10 FROM bars")
+
+VOLUME_RATIO_SQL = _PRICED_BARS_CTE + (
+    f"SELECT ticker, date, {_div('volume', _roll('avg', 'volume', 20))} - 1 AS volume_sma_ratio FROM bars")
+
+STOCHASTIC_K_SQL = _PRICED_BARS_CTE + (
+    ", k AS (SELECT ticker, date, "
+    + _div(f"close - {_roll('min', 'low', 14)}", f"{_roll('max', 'high', 14)} - {_roll('min', 'low', 14)}")
+    + " AS k FROM bars) SELECT ticker, date, coalesce(CASE WHEN k < 0 THEN 0 WHEN k > 1 THEN 1 ELSE k END, 0.5) "
+      "AS stoch_k FROM k")
+
+DIRECTION_LABEL_SQL = _PRICED_BARS_CTE + (
+    f"SELECT ticker, date, CAST(coalesce(CASE WHEN close = 0 THEN lead(close, 1) {_W} > 0 "
+    f"ELSE lead(close, 1) {_W} / close - 1 > 0 END, false) AS INTEGER) AS target FROM bars")
+
+SEQUENCE_BARS_SQL = _PRICED_BARS_CTE + f"SELECT ticker, date, CAST(row_number() {_W} - 1 AS INTEGER) AS seq FROM bars"

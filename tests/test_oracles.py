@@ -66,3 +66,40 @@ def test_trade_bars_match_duckdb(spark, data_root):
     for r in want_rows:
         r["date"] = r["date"].to_pydatetime()
     assert rows_of(got.collect(), cols) == rows_of(want_rows, cols)
+
+
+from candlewick.operators import indicators as ind
+from candlewick.plans import feature_tables as ft
+
+INDICATOR_CASES = [
+    ("returns", ft.returns_table, ind.RETURNS_SQL),
+    ("volatility", ft.volatility_table, ind.VOLATILITY_SQL),
+    ("sma", ft.sma_table, ind.SMA_SQL),
+    ("drawdown", ft.drawdown_table, ind.DRAWDOWN_SQL),
+    ("range_pct", ft.range_pct_table, ind.RANGE_PCT_SQL),
+    ("momentum", ft.momentum_table, ind.MOMENTUM_SQL),
+    ("volume_ratio", ft.volume_ratio_table, ind.VOLUME_RATIO_SQL),
+    ("stochastic_k", ft.stochastic_k_table, ind.STOCHASTIC_K_SQL),
+    ("direction_label", ft.direction_label_table, ind.DIRECTION_LABEL_SQL),
+    ("sequence_bars", bt.sequence_bars_table, ind.SEQUENCE_BARS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", INDICATOR_CASES, ids=[c[0] for c in INDICATOR_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_indicators_match_duckdb(spark, data_root, scale, name, job, sql):
+    folder = os.path.join(data_root, scale)
+    got = {(r["ticker"], r["date"]): r.asDict() for r in job(spark, folder).collect()}
+    want_df = duck(folder).execute(sql).fetchdf()
+    assert len(got) == len(want_df)
+    for rec in want_df.to_dict("records"):
+        key = (rec["ticker"], rec["date"].to_pydatetime())
+        row = got[key]
+        for col, v in rec.items():
+            if col in ("ticker", "date"):
+                continue
+            g = row[col]
+            if v is None or (isinstance(v, float) and math.isnan(v)):
+                assert g is None, (key, col, g, v)
+            else:
+                assert g == pytest.approx(float(v), rel=1e-9, abs=1e-12), (key, col, g, v)
