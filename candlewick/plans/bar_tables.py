@@ -37,8 +37,8 @@ def write_daily_bars(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
     Returns the paths written. The bars table is keyed by ``(ticker, date)``.
     """
     bars_path, quarantine_path = f"{out_dir}/bars", f"{out_dir}/quarantine"
-    daily_bars(spark, tables_dir).sortWithinPartitions("ticker", "date").write.mode("overwrite").parquet(bars_path)
-    rejected_bar_rows(spark, tables_dir).write.mode("overwrite").parquet(quarantine_path)
+    daily_bars(spark, tables_dir).sortWithinPartitions("ticker", "date").write.parquet(bars_path)
+    rejected_bar_rows(spark, tables_dir).write.parquet(quarantine_path)
     return {"bars": bars_path, "quarantine": quarantine_path}
 
 

@@ -18,6 +18,7 @@ so rebuilding those tickers and keeping the others equals a full rebuild.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class CommitLog:
     A version counts only once its commit record exists, and a record is
     written (to a hidden name, then renamed) only after its data folder is
     complete; a stop between the two leaves an uncommitted folder that the
-    next run ignores and rewrites. Files go through the Hadoop file system of
+    next run ignores (it writes that version to a new folder). Files go through the Hadoop file system of
     the path, so the log works on any shared storage Spark can write.
     """
 
@@ -68,11 +69,12 @@ class CommitLog:
     def applied(self) -> set[str]:
         return {b for r in self.records() for b in r["batches"]}
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+    def new_path(self, version: int) -> str:
+        """A fresh folder for a version; a folder left by a stopped run is never reused."""
+        return f"{self.root}/v{version:06d}-{uuid.uuid4().hex}"
 
-    def commit(self, version: int, batches: list[str], extra: dict | None = None) -> None:
-        record = {"version": version, "path": self.path(version), "batches": batches, **(extra or {})}
+    def commit(self, version: int, path: str, batches: list[str], extra: dict | None = None) -> None:
+        record = {"version": version, "path": path, "batches": batches, **(extra or {})}
         tmp = self._Path(f"{self.commits}/.{version:06d}.json.tmp")
         final = self._Path(f"{self.commits}/{version:06d}.json")
         stream = self._fs.create(tmp, True)
@@ -130,12 +132,13 @@ def upsert_bar_batches(
         group = pending[start:start + batches_per_commit]
         rows = prepare_bar_rows(raw.where(F.col("batch").isin(group)))
         version += 1
-        rejected_rows(rows).write.mode("overwrite").parquet(f"{state_dir}/quarantine/v{version:06d}")
+        rejected_rows(rows).write.parquet(f"{state_dir}/quarantine/v{version:06d}-{uuid.uuid4().hex}")
         accepted = rows.where(F.col("date").isNotNull()).select(*BAR_COLUMNS)
         merged = merge_into(current, accepted)
-        merged.sortWithinPartitions("ticker", "date").write.mode("overwrite").parquet(log.path(version))
-        current = spark.read.parquet(log.path(version))
-        log.commit(version, group)
+        path = log.new_path(version)
+        merged.sortWithinPartitions("ticker", "date").write.parquet(path)
+        current = spark.read.parquet(path)
+        log.commit(version, path, group)
         if on_commit is not None:
             on_commit(version, group, current, accepted.select("ticker").distinct())
         commits += 1
@@ -183,8 +186,9 @@ def refresh_feature_table(
                 priced.join(changed, "ticker", "left_semi").select("ticker", "date", "open", "high", "low", "close", "volume"))
             kept = spark.read.parquet(last["path"]).join(changed, "ticker", "left_anti")
             table = kept.unionByName(rebuilt)
-        table.write.mode("overwrite").parquet(features.path(version))
-        features.commit(version, batches)
+        path = features.new_path(version)
+        table.write.parquet(path)
+        features.commit(version, path, batches)
 
     bars_log = CommitLog(spark, f"{state_dir}/bars")
     last_bars = bars_log.latest()

@@ -20,8 +20,7 @@ def build_training_set_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_training_set(spark: SparkSession, tables_dir: str, out_path: str) -> str:
     """Write the training table as Parquet, rows of a ticker together and in date order."""
-    build_training_set_table(spark, tables_dir).sortWithinPartitions("ticker", "date").write.mode(
-        "overwrite").parquet(out_path)
+    build_training_set_table(spark, tables_dir).sortWithinPartitions("ticker", "date").write.parquet(out_path)
     return out_path
 
 

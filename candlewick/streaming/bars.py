@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators.bars import BAR_COLUMNS, keep_current, prepare_bar_rows, rejected_rows
-from candlewick.streaming.sinks import current_rows, run_to_end
+from candlewick.streaming.sinks import batch_folder, current_rows, run_to_end
 
 FILE_BAR_SCHEMA = (
     "source_file string, date string, open double, high double, low double, close double, "
@@ -36,10 +36,10 @@ def stream_bar_upsert(spark: SparkSession, landing_dir: str, out_dir: str, check
     folder = f"{out_dir}/bar_updates"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*BAR_COLUMNS).write.mode("overwrite").parquet(f"{folder}/batch={batch_id:012d}")
+        batch.select(*BAR_COLUMNS).write.parquet(batch_folder(folder, batch_id))
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        rejected_rows(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id:012d}")
+        rejected_rows(batch).write.parquet(batch_folder(f"{out_dir}/quarantine", batch_id))
 
     run_to_end(current.writeStream.outputMode("update").foreachBatch(write)
                .option("checkpointLocation", f"{checkpoint_dir}/bars"))
