@@ -6,13 +6,14 @@ larger close on a tie). That merge is associative, commutative and
 idempotent, so applying a batch twice changes nothing, and applying a run of
 consecutive batches in one Spark job gives exactly the table that applying
 them one at a time would. Batches are therefore applied in groups
-(``batches_per_commit``), each group as one new table version followed by a
-commit record naming the batches it contains. A restart reads the last
+(``batches_per_commit``), each group rewriting only the ticker buckets it
+touches, followed by a commit record naming its batches and the current
+folder of every bucket. A restart reads the last
 commit and applies only the batches not yet recorded.
 
-The feature table is refreshed after each commit for the tickers the commit
+The feature table is refreshed after each commit for the buckets the commit
 touched only: every feature of a ticker depends on that ticker's bars alone,
-so rebuilding those tickers and keeping the others equals a full rebuild.
+so rebuilding those buckets and keeping the others equals a full rebuild.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from candlewick.operators.features import enhanced_features
 from candlewick.session import read_table, run_folder
 
 BAR_VALUES = ["open", "high", "low", "close", "volume", "adj_close", "loaded_at"]
-FEATURE_TICKER_BROADCAST = 1_000_000
 
 
 class CommitLog:
@@ -96,12 +96,24 @@ def batch_ids(rows: DataFrame) -> list[str]:
     return [r["batch"] for r in rows.select("batch").distinct().orderBy("batch").collect()]
 
 
+def bucket_of(ticker: str = "ticker", buckets: int = 64):
+    """Storage bucket of a ticker: a stable hash, so a ticker's bars always share one bucket."""
+    return F.pmod(F.xxhash64(F.col(ticker)), F.lit(buckets)).cast("int")
+
+
 def merge_into(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Current bars merged with prepared incoming rows: newest load wins, larger close on a tie."""
     rows = incoming if current is None else current.unionByName(incoming)
     return keep_current(rows.repartition("ticker"), ["ticker", "date"], "loaded_at", BAR_VALUES).select(*BAR_COLUMNS)
 
 
+def readbuckets(spark: SparkSession, paths: dict) -> DataFrame | None:
+    """The table made of the given bucket folders (None when there are none)."""
+    if not paths:
+        return None
+    return spark.read.parquet(*sorted(paths.values())).select(*BAR_COLUMNS)
+
+
 def upsert_bar_batches(
     spark: SparkSession,
     tables_dir: str,
@@ -109,21 +121,26 @@ def upsert_bar_batches(
     batches_per_commit: int = 512,
     stop_after_commits: int | None = None,
     on_commit=None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Apply every pending load batch to the bars table kept under ``state_dir``; return the table.
 
-    Rows with unparsable dates go to ``state_dir/quarantine``, one folder per
-    commit. ``stop_after_commits`` ends the run early, as a stop would;
-    calling again resumes. ``on_commit(version, batches, bars, tickers)`` is
-    called after each commit with the tickers the batches touched (the
-    feature refresh uses it).
+    The table is stored in ``buckets`` hash buckets of the ticker. A commit
+    rewrites only the buckets its batches touch and points the commit record
+    at the new folders; untouched buckets keep their folders, so the cost of
+    a commit follows the size of its batches, not of the table. Rows with
+    unparsable dates go to ``state_dir/quarantine``, one folder per commit.
+    ``stop_after_commits`` ends the run early, as a stop would; calling again
+    resumes. ``on_commit(version, batches, bucket_paths, touched)`` is called
+    after each commit with every bucket's folder and the buckets the batches
+    touched (the feature refresh uses it).
     """
     log = CommitLog(spark, f"{state_dir}/bars")
     raw = load_batches(read_table(spark, tables_dir, "file_bars"))
     done = log.applied()
     pending = [b for b in batch_ids(raw) if b not in done]
     last = log.latest()
-    current = spark.read.parquet(last["path"]) if last else None
+    paths = dict(last["buckets"]) if last else {}
     version = last["version"] if last else 0
     commits = 0
     for start in range(0, len(pending), batches_per_commit):
@@ -133,15 +150,19 @@ def upsert_bar_batches(
         rows = prepare_bar_rows(raw.where(F.col("batch").isin(group)))
         version += 1
         rejected_rows(rows).write.parquet(f"{state_dir}/quarantine/v{version:06d}-{uuid.uuid4().hex}")
-        accepted = rows.where(F.col("date").isNotNull()).select(*BAR_COLUMNS)
-        merged = merge_into(current, accepted)
-        path = log.new_path(version)
-        merged.sortWithinPartitions("ticker", "date").write.parquet(path)
-        current = spark.read.parquet(path)
-        log.commit(version, path, group)
+        accepted = rows.where(F.col("date").isNotNull()).select(*BAR_COLUMNS).withColumn("bucket", bucket_of(buckets=buckets))
+        touched = sorted(r["bucket"] for r in accepted.select("bucket").distinct().collect())
+        old = readbuckets(spark, {b: paths[str(b)] for b in touched if str(b) in paths})
+        merged = merge_into(old, accepted.drop("bucket")).withColumn("bucket", bucket_of(buckets=buckets))
+        root = log.new_path(version)
+        merged.repartition("bucket").sortWithinPartitions("ticker", "date").write.partitionBy("bucket").parquet(root)
+        for b in touched:
+            paths[str(b)] = f"{root}/bucket={b}"
+        log.commit(version, root, group, {"buckets": dict(paths)})
         if on_commit is not None:
-            on_commit(version, group, current, accepted.select("ticker").distinct())
+            on_commit(version, group, dict(paths), touched)
         commits += 1
+    current = readbuckets(spark, paths)
     if current is None:
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(BAR_COLUMNS, (
             "string", "timestamp_ntz", "double", "double", "double", "double", "double", "double", "timestamp_ntz"))))
@@ -164,38 +185,51 @@ def refresh_feature_table(
 ) -> DataFrame:
     """Keep an enhanced-feature table equal to a full rebuild as bar batches are merged.
 
-    After each commit of the bars table, the tickers whose bars changed are
-    rebuilt from their whole merged history and replace their old rows; the
-    other tickers' rows are carried over unchanged. Returns the final table.
+    The feature table uses the same ticker buckets as the bars table. After
+    each bars commit, the features of the touched buckets are rebuilt from
+    those buckets' whole merged history; a ticker's features depend on its
+    own bars only, so the untouched buckets' features stay valid and keep
+    their folders. Returns the final table.
     """
     state_dir = state_dir or run_folder(spark, "feature_refresh")
     features = CommitLog(spark, f"{state_dir}/features")
 
-    def refresh(version, batches, bars, touched):
+    def refresh(version, batches, bar_paths, touched):
         last = features.latest()
         if last and last["version"] >= version:
             return
-        priced = bars.where(F.col("close").isNotNull())
-        if touched is None or last is None:
-            table = enhanced_features(priced.select("ticker", "date", "open", "high", "low", "close", "volume"))
-        else:
-            changed = touched
-            n = changed.count()
-            changed = F.broadcast(changed) if n <= FEATURE_TICKER_BROADCAST else changed
-            rebuilt = enhanced_features(
-                priced.join(changed, "ticker", "left_semi").select("ticker", "date", "open", "high", "low", "close", "volume"))
-            kept = spark.read.parquet(last["path"]).join(changed, "ticker", "left_anti")
-            table = kept.unionByName(rebuilt)
-        path = features.new_path(version)
-        table.write.parquet(path)
-        features.commit(version, path, batches)
+        paths = dict(last["buckets"]) if last else {}
+        if last is None or touched is None:
+            touched = sorted(int(b) for b in bar_paths)
+        root = features.new_path(version)
+        bars = readbuckets(spark, {b: bar_paths[str(b)] for b in touched if str(b) in bar_paths})
+        if bars is not None:
+            priced = bars.where(F.col("close").isNotNull()).select(
+                "ticker", "date", "open", "high", "low", "close", "volume")
+            table = enhanced_features(priced).withColumn("bucket", bucket_of())
+            table.write.partitionBy("bucket").parquet(root)
+        for b in touched:
+            folder = f"{root}/bucket={b}"
+            if _exists(spark, folder):
+                paths[str(b)] = folder
+            else:
+                paths.pop(str(b), None)
+        features.commit(version, root, batches, {"buckets": paths})
 
     bars_log = CommitLog(spark, f"{state_dir}/bars")
     last_bars = bars_log.latest()
     last_features = features.latest()
     if last_bars and (not last_features or last_features["version"] < last_bars["version"]):
         # A stop fell between a bars commit and its feature refresh: rebuild that version in full.
-        refresh(last_bars["version"], last_bars["batches"], spark.read.parquet(last_bars["path"]), None)
+        refresh(last_bars["version"], last_bars["batches"], last_bars["buckets"], None)
     upsert_bar_batches(spark, tables_dir, state_dir, batches_per_commit, stop_after_commits, on_commit=refresh)
     last = features.latest()
-    return spark.read.parquet(last["path"]) if last else None
+    if not last or not last["buckets"]:
+        return None
+    return spark.read.parquet(*sorted(last["buckets"].values()))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
