@@ -107,7 +107,7 @@ def merge_into(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return keep_current(rows.repartition("ticker"), ["ticker", "date"], "loaded_at", BAR_VALUES).select(*BAR_COLUMNS)
 
 
-def readbuckets(spark: SparkSession, paths: dict) -> DataFrame | None:
+def read_buckets(spark: SparkSession, paths: dict) -> DataFrame | None:
     """The table made of the given bucket folders (None when there are none)."""
     if not paths:
         return None
@@ -152,7 +152,7 @@ def upsert_bar_batches(
         rejected_rows(rows).write.parquet(f"{state_dir}/quarantine/v{version:06d}-{uuid.uuid4().hex}")
         accepted = rows.where(F.col("date").isNotNull()).select(*BAR_COLUMNS).withColumn("bucket", bucket_of(buckets=buckets))
         touched = sorted(r["bucket"] for r in accepted.select("bucket").distinct().collect())
-        old = readbuckets(spark, {b: paths[str(b)] for b in touched if str(b) in paths})
+        old = read_buckets(spark, {b: paths[str(b)] for b in touched if str(b) in paths})
         merged = merge_into(old, accepted.drop("bucket")).withColumn("bucket", bucket_of(buckets=buckets))
         root = log.new_path(version)
         merged.repartition("bucket").sortWithinPartitions("ticker", "date").write.partitionBy("bucket").parquet(root)
@@ -162,7 +162,7 @@ def upsert_bar_batches(
         if on_commit is not None:
             on_commit(version, group, dict(paths), touched)
         commits += 1
-    current = readbuckets(spark, paths)
+    current = read_buckets(spark, paths)
     if current is None:
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(BAR_COLUMNS, (
             "string", "timestamp_ntz", "double", "double", "double", "double", "double", "double", "timestamp_ntz"))))
@@ -202,7 +202,7 @@ def refresh_feature_table(
         if last is None or touched is None:
             touched = sorted(int(b) for b in bar_paths)
         root = features.new_path(version)
-        bars = readbuckets(spark, {b: bar_paths[str(b)] for b in touched if str(b) in bar_paths})
+        bars = read_buckets(spark, {b: bar_paths[str(b)] for b in touched if str(b) in bar_paths})
         if bars is not None:
             priced = bars.where(F.col("close").isNotNull()).select(
                 "ticker", "date", "open", "high", "low", "close", "volume")
