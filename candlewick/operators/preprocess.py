@@ -24,6 +24,15 @@ def long_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.select(stacked).select("kv.*").where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def _middle_of_sorted(c):
+    """Mean of the two middle values (the middle one twice for an odd count) of a column's sorted values."""
+    arr = F.sort_array(F.collect_list(c))
+    n = F.size(arr)
+    lower = F.element_at(arr, F.floor((n - 1) / 2).cast("int") + 1)
+    upper = F.element_at(arr, F.floor(n / 2).cast("int") + 1)
+    return F.when(n > 0, (lower + upper) / 2)
+
+
 def exact_medians(
     df: DataFrame,
     features: Sequence[str],
@@ -33,7 +42,9 @@ def exact_medians(
 ) -> DataFrame:
     """Exact median of each column's non-NULL values (mean of the middle two for an even count).
 
-    A distributed selection: each round histograms the values that can still
+    Columns with at most ``final_limit`` values are sorted whole in one pass
+    over the wide frame. Larger columns use a
+    distributed selection: each round histograms the values that can still
     hold the middle ranks into ``buckets`` ranges per feature (a grouped count,
     at most ``buckets`` rows per feature reach the driver) and keeps only the
     buckets holding the two middle ranks. Once a feature's candidate range
@@ -43,14 +54,23 @@ def exact_medians(
     Returns ``feature, median, count``; the median is NULL without values.
     """
     spark = df.sparkSession
-    values = long_values(df, features)
-    stats = {r["feature"]: r for r in values.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
+    clean = {f: F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")) for f in features}
+    first = df.agg(*[x for f in features for x in (
+        F.count(clean[f]).alias(f"n_{f}"), F.min(clean[f]).alias(f"lo_{f}"), F.max(clean[f]).alias(f"hi_{f}"))]).first()
+    small = [f for f in features if first[f"n_{f}"] <= final_limit]
+    result = []
+    if small:
+        # Few enough values that sorting each column's values in one task is bounded.
+        med = df.agg(*[_middle_of_sorted(clean[f]).alias(f) for f in small]).first()
+        result += [(f, None if med[f] is None else float(med[f]), int(first[f"n_{f}"])) for f in small]
+    large = [f for f in features if f not in small]
+    if not large:
+        return spark.createDataFrame(result, "feature string, median double, count bigint")
+    values = long_values(df, large)
+    stats = {f: {"feature": f, "n": first[f"n_{f}"], "lo": first[f"lo_{f}"], "hi": first[f"hi_{f}"]} for f in large}
     state = {}
-    for f in features:
-        r = stats.get(f)
-        if r is None or r["n"] == 0:
-            continue
+    for f in large:
+        r = stats[f]
         n = r["n"]
         state[f] = {"n": n, "lo": r["lo"], "hi": r["hi"], "below": 0, "inside": n,
                     "k": ((n - 1) // 2, n // 2)}
@@ -84,24 +104,23 @@ def exact_medians(
             s = state[f]
             rows = sorted(per.get(f, []), key=lambda r: r["b"])
             seen = s["below"]
-            first = last = None
+            low_bucket = high_bucket = None
             below_first = s["below"]
             inside = 0
             for r in rows:
                 start, end = seen, seen + r["c"]
-                if first is None and s["k"][0] < end:
-                    first = r
+                if low_bucket is None and s["k"][0] < end:
+                    low_bucket = r
                     below_first = start
-                if first is not None:
+                if low_bucket is not None:
                     inside += r["c"]
                 if s["k"][1] < end:
-                    last = r
+                    high_bucket = r
                     break
                 seen = end
-            s["lo"], s["hi"] = first["vmin"], last["vmax"]
+            s["lo"], s["hi"] = low_bucket["vmin"], high_bucket["vmax"]
             s["below"], s["inside"] = below_first, inside
 
-    result = []
     settled = {f: s for f, s in state.items() if s["lo"] == s["hi"]}
     for f, s in settled.items():
         result.append((f, float(s["lo"]), int(s["n"])))
