@@ -123,23 +123,8 @@ def enhanced_columns(
     windows' partitioning and ordering and the table builds on one exchange.
     """
     df = bars.select(key, time, *INPUT_COLUMNS, *keep)
-    df = (
-        df.transform(ind.add_returns, key=key, time=time)
-        .transform(ind.add_volatility, key=key, time=time)
-        .transform(ind.add_drawdown, periods=(20,), key=key, time=time)
-        .transform(ind.add_range_pct)
-        .transform(ind.add_rsi, key=key, time=time)
-        .transform(ind.add_bollinger_position, key=key, time=time)
-        .transform(ind.add_momentum, key=key, time=time)
-        .transform(ind.add_obv_change, key=key, time=time)
-        .transform(ind.add_atr, key=key, time=time)
-        .transform(ind.add_volume_ratio, key=key, time=time)
-        .transform(ind.add_stochastic_k, key=key, time=time)
-    )
-    labels = ()
-    if horizon is not None:
-        df = df.transform(ind.add_direction_label, horizon=horizon, key=key, time=time)
-        labels = ("target",)
+    df = ind.add_window_features(df, key, time, horizon)
+    labels = ("target",) if horizon is not None else ()
     window_features = [c for c in ENHANCED_FEATURES if c in df.columns]
     df = df.select(key, time, "high", "low", "close", *keep, *window_features, *labels)
     marks = ("complete", "complete_seq", "complete_rows") if annotate_complete else ()

@@ -236,6 +236,96 @@ def add_direction_label(df: DataFrame, horizon: int = 1, key=KEY, time=TIME, tai
     return df.withColumn("target", label).drop("_future")
 
 
+def add_window_features(df: DataFrame, key=KEY, time=TIME, horizon: int | None = None) -> DataFrame:
+    """All window-based enhanced features in five projections (and ``target`` with ``horizon``).
+
+    Same definitions as the ``add_*`` functions, grouped by dependency level:
+    windows over the inputs, values derived from them, windows over those
+    values, one more lag, and the final values. Few, wide projections keep
+    the logical plan shallow, which matters for planning time: every
+    DataFrame call re-analyses the whole plan below it.
+    """
+    w = series_window(key, time)
+    base = df.columns
+    close, high, low, volume = (F.col(c) for c in ("close", "high", "low", "volume"))
+
+    def rolled(prefix, fn, x, n):
+        frame = trailing(w, n)
+        return {f"{prefix}_n": F.count(x).over(frame), f"{prefix}_v": fn(x).over(frame)}
+
+    mom = w.rowsBetween(-12, -10)
+    level1 = {
+        **{f"_lag{n}": F.lag("close", n).over(w) for n in RETURN_PERIODS},
+        **rolled("_dd20", F.max, close, 20),
+        **rolled("_bbm", F.avg, close, 20),
+        "_bbs_v": F.stddev_samp(close).over(trailing(w, 20)),
+        "_mom_n": F.count(close).over(mom),
+        "_mom_v": F.avg(close).over(mom),
+        **rolled("_vr", F.avg, volume, 20),
+        **rolled("_lo", F.min, low, 14),
+        **rolled("_hi", F.max, high, 14),
+    }
+    if horizon is not None:
+        level1["_future"] = F.lead("close", horizon).over(w)
+    df = df.select("*", *[e.alias(k) for k, e in level1.items()])
+
+    def gated(prefix, n):
+        return F.when(F.col(f"{prefix}_n") == F.lit(n), F.col(f"{prefix}_v"))
+
+    prev = F.col("_lag1")
+    tr = F.greatest(high - low, F.abs(high - prev), F.abs(low - prev))
+    level2 = {
+        **{f"ret_{n}": ratio_minus_one("close", f"_lag{n}") for n in RETURN_PERIODS},
+        "_d": F.coalesce(close - prev, F.lit(0.0)),
+        "_tr": F.when(high.isNotNull() & low.isNotNull(), tr),
+        "_step": F.coalesce(volume, F.lit(0.0)) * F.signum(close - prev),
+        "dd_20": ratio_minus_one("close", gated("_dd20", 20)),
+        "_bbz": safe_div(close - gated("_bbm", 20), F.lit(2.0) * F.when(F.col("_bbm_n") == 20, F.col("_bbs_v"))),
+        "momentum_10": ratio_minus_one("close", gated("_mom", 3)),
+        "volume_sma_ratio": ratio_minus_one("volume", gated("_vr", 20)),
+        "_k": safe_div(close - gated("_lo", 14), gated("_hi", 14) - gated("_lo", 14)),
+    }
+    if "high" in base and "low" in base:
+        level2["range_pct"] = safe_div(high - low, "close")
+    if horizon is not None:
+        future = F.col("_future")
+        up = F.when(close == 0, future > 0).otherwise((F.try_divide(future, close) - F.lit(1.0)) > 0)
+        level2["target"] = F.coalesce(up, F.lit(False)).cast("int")
+    df = df.select(*base, *[e.alias(k) for k, e in level2.items()])
+
+    r14 = trailing(w, 14)
+    gain = F.when(F.col("_d") > 0, F.col("_d")).otherwise(F.lit(0.0))
+    loss = F.when(F.col("_d") < 0, -F.col("_d")).otherwise(F.lit(0.0))
+    level3 = {
+        **{k: v for n in VOLATILITY_PERIODS for k, v in rolled(f"_vol{n}", F.stddev_samp, F.col("ret_1"), n).items()},
+        "_g": F.avg(gain).over(r14),
+        "_l": F.avg(loss).over(r14),
+        "_rn": F.count(F.lit(1)).over(r14),
+        **rolled("_atr", F.avg, F.col("_tr"), 14),
+        "_obv": running_total("_step", w),
+    }
+    keep2 = [c for c in df.columns if c not in ("_d", "_tr", "_step")]
+    df = df.select(*keep2, *[e.alias(k) for k, e in level3.items()])
+    df = df.select("*", F.lag("_obv", 10).over(w).alias("_obv_lag"))
+
+    rs = F.when((F.col("_rn") == 14) & (F.col("_l") > 0), F.col("_g") / F.col("_l"))
+    rsi = F.coalesce(finite(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + rs)), F.lit(50.0))
+    final = {
+        **{f"vol_{n}": finite(gated(f"_vol{n}", n)) for n in VOLATILITY_PERIODS},
+        "rsi_14": (rsi - F.lit(50.0)) / F.lit(50.0),
+        "bb_position": F.coalesce(clip("_bbz", -1.0, 1.0), F.lit(0.0)),
+        "atr_14": safe_div(gated("_atr", 14), "close"),
+        "obv_change": F.coalesce(ratio_minus_one("_obv", "_obv_lag"), F.lit(0.0)),
+        "stoch_k": F.coalesce(clip("_k", 0.0, 1.0), F.lit(0.5)),
+    }
+    names = [*base, *[f"ret_{n}" for n in RETURN_PERIODS], "dd_20", "momentum_10", "volume_sma_ratio"]
+    if "range_pct" in df.columns:
+        names.append("range_pct")
+    if horizon is not None:
+        names.append("target")
+    return df.select(*names, *[e.alias(k) for k, e in final.items()])
+
+
 def add_sequence(df: DataFrame, key=KEY, time=TIME, name: str = "seq") -> DataFrame:
     """Position within the ticker from 0 in time order."""
     return df.withColumn(name, (F.row_number().over(series_window(key, time)) - 1).cast("int"))

@@ -100,3 +100,23 @@ def test_horizons_differ(spark, sf01):
     h1 = bars.transform(ind.add_direction_label, horizon=1).select("ticker", "date", F.col("target").alias("a"))
     h5 = bars.transform(ind.add_direction_label, horizon=5).select("ticker", "date", F.col("target").alias("b"))
     assert h1.join(h5, ["ticker", "date"]).where("a != b").count() > 0
+
+
+def test_grouped_builder_equals_single_indicators(spark, sf01):
+    from candlewick.plans.common import feature_bars
+
+    bars = feature_bars(spark, sf01).select("ticker", "date", "open", "high", "low", "close", "volume")
+    grouped = ind.add_window_features(bars, horizon=1)
+    single = bars
+    for f in (ind.add_returns, ind.add_volatility, lambda d: ind.add_drawdown(d, (20,)), ind.add_range_pct, ind.add_rsi,
+              ind.add_bollinger_position, ind.add_momentum, ind.add_obv_change, ind.add_atr,
+              ind.add_volume_ratio, ind.add_stochastic_k, ind.add_direction_label):
+        single = single.transform(f)
+    cols = [c for c in grouped.columns if c not in ("ticker", "date")]
+    assert sorted(cols) == sorted(c for c in single.columns if c not in ("ticker", "date"))
+    a = {(r["ticker"], r["date"]): r for r in grouped.collect()}
+    b = {(r["ticker"], r["date"]): r for r in single.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for c in cols:
+            assert a[k][c] == b[k][c], (k, c, a[k][c], b[k][c])
