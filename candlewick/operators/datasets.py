@@ -84,7 +84,9 @@ def key_offsets(counts: DataFrame, key: str, count_col: str, bucket_chars: int =
             F.lit(0).cast("long"),
         ),
     ).select("_b", "_bstart")
-    return inner.join(F.broadcast(starts), "_b").select(key, (F.col("_bstart") + F.col("_before")).alias("offset"))
+    # One row per prefix bucket; broadcast only when the bucket count is small.
+    starts = F.broadcast(starts) if starts.count() <= BROADCAST_KEY_LIMIT else starts
+    return inner.join(starts, "_b").select(key, (F.col("_bstart") + F.col("_before")).alias("offset"))
 
 
 def attach_offsets(df: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
@@ -132,17 +134,16 @@ def holdout_split_by_time(rows: DataFrame, test_size: float = 0.2, key: str = KE
 
     In ``(date, ticker)`` order the row at position ``cut`` has date ``d*``;
     rows dated before ``d*`` train and all others test. Only the per-date
-    counts (one row per calendar date) are needed to find ``d*``.
+    counts are needed to find ``d*``; their prefix sums are bucketed by year.
     """
     per_date = rows.groupBy(time).agg(F.count(F.lit(1)).alias("_n"))
     n = rows.count()
     cut = holdout_cut(n, test_size)
     if cut >= n:
         return rows.withColumn("split", F.lit("train"))
-    ends = per_date.withColumn(
-        "_end", F.sum("_n").over(Window.orderBy(time).rowsBetween(Window.unboundedPreceding, 0))
-    )
-    boundary = ends.where(F.col("_end") > cut).agg(F.min(time).alias("_d")).first()["_d"]
+    offsets = key_offsets(per_date, time, "_n", bucket_chars=4).join(per_date, time)
+    holding = (F.col("offset") <= F.lit(cut)) & (F.lit(cut) < F.col("offset") + F.col("_n"))
+    boundary = offsets.where(holding).agg(F.min(time).alias("_d")).first()["_d"]
     return rows.withColumn("split", F.when(F.col(time) < F.lit(boundary), "train").otherwise("test"))
 
 

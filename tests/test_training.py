@@ -121,3 +121,17 @@ def test_class_weights_sum_to_n(spark):
 def test_best_run_earlier_wins_tie(spark):
     runs = spark.createDataFrame([(3, "a", 0.5), (1, "b", 0.6), (2, "c", 0.6)], "run_id long, model_name string, test_f1 double")
     assert met.best_run(runs).first()["run_id"] == 1
+
+
+def test_split_by_time_keeps_dates_apart(spark):
+    rows = []
+    for d in range(30):
+        for t in ("A", "B", "C")[: 1 + d % 3]:
+            rows.append((t, dt.datetime(2020, 1, 1) + dt.timedelta(days=d)))
+    df = spark.createDataFrame(rows, "ticker string, date timestamp_ntz")
+    split = ds.holdout_split_by_time(df, 0.2).collect()
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    cut = int(len(rows) * 0.8)
+    boundary = ordered[cut][1]
+    for r in split:
+        assert r["split"] == ("train" if r["date"] < boundary else "test")
