@@ -411,3 +411,60 @@ DIRECTION_LABEL_SQL = _PRICED_BARS_CTE + (
     f"ELSE lead(close, 1) {_W} / close - 1 > 0 END, false) AS INTEGER) AS target FROM bars")
 
 SEQUENCE_BARS_SQL = _PRICED_BARS_CTE + f"SELECT ticker, date, CAST(row_number() {_W} - 1 AS INTEGER) AS seq FROM bars"
+
+PRICE_TO_SMA_SQL = _PRICED_BARS_CTE + "SELECT ticker, date, " + ", ".join(
+    f"{_div('close', _roll('avg', 'close', n))} - 1 AS px_sma{n}" for n in SMA_PERIODS) + " FROM bars"
+
+SMA_SLOPE_SQL = _PRICED_BARS_CTE + (
+    ", s AS (SELECT ticker, date, " + ", ".join(f"{_roll('avg', 'close', n)} AS sma{n}" for n in SLOPE_PERIODS)
+    + " FROM bars) SELECT ticker, date, " + ", ".join(
+        f"sma{n} - lag(sma{n}, 5) {_W} AS slope_sma{n}" for n in SLOPE_PERIODS) + " FROM s")
+
+RSI_SQL = _PRICED_BARS_CTE + (
+    f", d AS (SELECT ticker, date, coalesce(close - lag(close, 1) {_W}, 0) AS d FROM bars), "
+    "g AS (SELECT ticker, date, "
+    "avg(CASE WHEN d > 0 THEN d ELSE 0 END) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS g, "
+    "avg(CASE WHEN d < 0 THEN -d ELSE 0 END) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS l, "
+    "count(*) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS n FROM d) "
+    "SELECT ticker, date, (CASE WHEN n = 14 AND l > 0 THEN 100 - 100 / (1 + g / l) ELSE 50 END - 50) / 50 AS rsi_14 FROM g")
+
+BOLLINGER_POSITION_SQL = _PRICED_BARS_CTE + (
+    ", b AS (SELECT ticker, date, close, " + _roll("avg", "close", 20) + " AS m, " + _roll("stddev_samp", "close", 20)
+    + " AS s FROM bars), z AS (SELECT ticker, date, " + _div("close - m", "2 * s") + " AS z FROM b) "
+    "SELECT ticker, date, coalesce(CASE WHEN z < -1 THEN -1 WHEN z > 1 THEN 1 ELSE z END, 0) AS bb_position FROM z")
+
+ATR_SQL = _PRICED_BARS_CTE + (
+    f", t AS (SELECT ticker, date, close, CASE WHEN high IS NOT NULL AND low IS NOT NULL THEN "
+    f"greatest(high - low, coalesce(abs(high - lag(close, 1) {_W}), high - low), "
+    f"coalesce(abs(low - lag(close, 1) {_W}), high - low)) END AS tr FROM bars) "
+    f"SELECT ticker, date, {_div(_roll('avg', 'tr', 14), 'close')} AS atr_14 FROM t")
+
+OBV_CHANGE_SQL = _PRICED_BARS_CTE + (
+    f", s AS (SELECT ticker, date, coalesce(volume, 0) * sign(close - lag(close, 1) {_W}) AS step FROM bars), "
+    "o AS (SELECT ticker, date, sum(step) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING "
+    "AND CURRENT ROW) AS obv FROM s) "
+    f"SELECT ticker, date, coalesce({_div('obv', f'lag(obv, 10) {_W}')} - 1, 0) AS obv_change FROM o")
+
+CORE_FEATURES_SQL = _PRICED_BARS_CTE + (
+    ", f1 AS (SELECT ticker, date, open, high, low, close, volume, "
+    + ", ".join(f"{_div('close', f'lag(close, {n}) {_W}')} - 1 AS ret_{n}" for n in RETURN_PERIODS) + ", "
+    + ", ".join(f"{_roll('avg', 'close', n)} AS sma{n}" for n in SMA_PERIODS) + ", "
+    + ", ".join(f"{_div('close', _roll('max', 'close', n))} - 1 AS dd_{n}" for n in DRAWDOWN_PERIODS) + ", "
+    + _div("high - low", "close") + " AS range_pct FROM bars), "
+    "f2 AS (SELECT *, " + ", ".join(f"{_roll('stddev_samp', 'ret_1', n)} AS vol_{n}" for n in VOLATILITY_PERIODS) + ", "
+    + ", ".join(f"{_div('close', f'sma{n}')} - 1 AS px_sma{n}" for n in SMA_PERIODS) + ", "
+    + ", ".join(f"sma{n} - lag(sma{n}, 5) {_W} AS slope_sma{n}" for n in SLOPE_PERIODS) + " FROM f1) "
+    "SELECT ticker, date, open, high, low, close, volume, ret_1, ret_3, ret_5, ret_10, ret_20, vol_5, vol_10, vol_20, "
+    "px_sma10, px_sma20, px_sma50, slope_sma20, slope_sma50, dd_20, dd_50, range_pct, sma10, sma20, sma50 FROM f2")
+
+_CORE_NAMES = ("ret_1, ret_3, ret_5, ret_10, ret_20, vol_5, vol_10, vol_20, px_sma10, px_sma20, px_sma50, "
+               "slope_sma20, slope_sma50, dd_20, dd_50, range_pct")
+_COMPLETE = ("COLUMNS(*) IS NOT NULL")
+
+DROP_INCOMPLETE_SQL = f"SELECT * FROM ({CORE_FEATURES_SQL}) c WHERE {_COMPLETE}"
+
+CORE_MATRIX_SQL = f"SELECT ticker, date, {_CORE_NAMES} FROM ({DROP_INCOMPLETE_SQL}) m"
+
+LATEST_FEATURES_SQL = (
+    f"SELECT ticker, date, {_CORE_NAMES} FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn "
+    f"FROM ({CORE_MATRIX_SQL}) x) y WHERE rn = 1")

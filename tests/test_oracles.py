@@ -82,6 +82,16 @@ INDICATOR_CASES = [
     ("stochastic_k", ft.stochastic_k_table, ind.STOCHASTIC_K_SQL),
     ("direction_label", ft.direction_label_table, ind.DIRECTION_LABEL_SQL),
     ("sequence_bars", bt.sequence_bars_table, ind.SEQUENCE_BARS_SQL),
+    ("price_to_sma", ft.price_to_sma_table, ind.PRICE_TO_SMA_SQL),
+    ("sma_slope", ft.sma_slope_table, ind.SMA_SLOPE_SQL),
+    ("rsi", ft.rsi_table, ind.RSI_SQL),
+    ("bollinger_position", ft.bollinger_position_table, ind.BOLLINGER_POSITION_SQL),
+    ("atr", ft.atr_table, ind.ATR_SQL),
+    ("obv_change", ft.obv_change_table, ind.OBV_CHANGE_SQL),
+    ("core_features", ft.core_features_table, ind.CORE_FEATURES_SQL),
+    ("drop_incomplete", ft.drop_incomplete_table, ind.DROP_INCOMPLETE_SQL),
+    ("core_matrix", ft.core_matrix_table, ind.CORE_MATRIX_SQL),
+    ("latest_features", ft.latest_features_table, ind.LATEST_FEATURES_SQL),
 ]
 
 
