@@ -140,3 +140,22 @@ def trade_bar_features_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_ticker_counts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tickers and trades in the feed, with the exact row count."""
     return T.approx_trade_counts(read_table(spark, tables_dir, "trades"))
+
+
+# DuckDB statements over views named file_bars and vendor_bars.
+def _with_clean_and_vendor(select: str) -> str:
+    clean = B.CLEAN_DAILY_BARS_SQL
+    vendor = V.VENDOR_BARS_LATEST_SQL
+    return f"WITH clean AS ({clean}), vend AS ({vendor}) {select}"
+
+
+UNION_BARS_SQL = _with_clean_and_vendor(
+    "SELECT ticker, date, open, high, low, close, volume, adj_close, loaded_at, "
+    "CAST(NULL AS VARCHAR) AS bar_interval, CAST(NULL AS TIMESTAMP) AS fetched_at FROM clean "
+    "UNION ALL SELECT ticker, date, open, high, low, close, volume, adj_close, CAST(NULL AS TIMESTAMP), "
+    "bar_interval, fetched_at FROM vend WHERE bar_interval = '1d'")
+
+VENDOR_FILE_RECONCILIATION_SQL = _with_clean_and_vendor(
+    "SELECT c.ticker, c.date, c.close AS file_close, v.close AS vendor_close, v.close - c.close AS diff, "
+    "CASE WHEN c.close = 0 THEN NULL ELSE (v.close - c.close) / c.close END AS rel_diff "
+    "FROM clean c JOIN vend v ON c.ticker = v.ticker AND c.date = v.date AND v.bar_interval = '1d'")

@@ -29,7 +29,19 @@ def rows_of(df_rows, cols):
     return sorted((tuple(norm(r[c]) for c in cols) for r in df_rows), key=repr)
 
 
+from candlewick.operators import metrics as met
+from candlewick.plans import requests as rq
+from candlewick.plans import training_tables as tt
+from candlewick.sources import vendor as vd
+
 CASES = [
+    ("vendor_bars_latest", bt.vendor_bars_latest_table, vd.VENDOR_BARS_LATEST_SQL),
+    ("vendor_bars_as_of", bt.vendor_bars_as_of_table, vd.VENDOR_BARS_AS_OF_SQL),
+    ("union_bars", bt.union_bars_table, bt.UNION_BARS_SQL),
+    ("vendor_file_reconciliation", bt.vendor_file_reconciliation_table, bt.VENDOR_FILE_RECONCILIATION_SQL),
+    ("best_model", tt.best_model_table, met.BEST_MODEL_SQL),
+    ("baseline_lift", tt.baseline_lift_table, met.BASELINE_LIFT_SQL),
+    ("resolve_request_models", rq.resolve_request_models, rq.RESOLVE_REQUEST_MODELS_SQL),
     ("clean_daily_bars", bt.clean_daily_bars_table, b.CLEAN_DAILY_BARS_SQL),
     ("ticker_counts", bt.ticker_counts_table, b.TICKER_COUNTS_SQL),
     ("close_series", bt.close_series_table, b.CLOSE_SERIES_SQL),
