@@ -33,3 +33,29 @@ def test_logistic_scores_follow_laws(spark, sf001):
     bad = scored.where((F.col("prob_up") < 0) | (F.col("prob_up") > 1)
                        | ((F.col("prob_up") > 0.5) != (F.col("prediction") == 1)))
     assert scored.count() == test.count() and bad.count() == 0
+
+
+def test_model_roundtrip_scores_identically(spark, sf001):
+    from candlewick.plans.modeling import model_roundtrip_table
+
+    rows = model_roundtrip_table(spark, sf001)
+    assert rows.count() > 0
+    diff = rows.where((F.col("prob_up_before") != F.col("prob_up_after"))
+                      | (F.col("prediction_before") != F.col("prediction_after")))
+    assert diff.count() == 0
+
+
+def test_signals_written_and_scored(spark, sf001):
+    import glob
+
+    from candlewick.plans.modeling import fit_and_save_model, predict_latest_signals
+    from candlewick.session import run_folder
+
+    model_dir = fit_and_save_model(spark, sf001, run_folder(spark, "test_model"))
+    out = run_folder(spark, "test_signals")
+    signals = predict_latest_signals(spark, sf001, model_dir, out)
+    r = signals.agg(F.count("*"), F.min("prob_up"), F.max("prob_up")).first()
+    assert r[0] > 0 and 0 <= r[1] <= r[2] <= 1
+    files = glob.glob(f"{out}/signals/*.csv")
+    header = open(files[0]).readline().strip().split(",")
+    assert header[-3:] == ["ticker", "direction", "prob_up"] and "date" not in header
