@@ -135,3 +135,28 @@ def test_split_by_time_keeps_dates_apart(spark):
     boundary = ordered[cut][1]
     for r in split:
         assert r["split"] == ("train" if r["date"] < boundary else "test")
+
+
+def test_learners_recover_a_planted_signal(spark):
+    import random
+
+    from candlewick.operators import models as mdl
+    from candlewick.operators.features import ENHANCED_FEATURES
+
+    # Made-up rows: the label is the sign of ret_1 plus a little of rsi_14; other features are noise.
+    rnd = random.Random(11)
+    rows = []
+    for i in range(1200):
+        x = {f: rnd.gauss(0, 1) for f in ENHANCED_FEATURES}
+        target = int(x["ret_1"] + 0.3 * x["rsi_14"] > 0)
+        rows.append(("T", dt.datetime(2000, 1, 1) + dt.timedelta(days=i), *[x[f] for f in ENHANCED_FEATURES], target, i))
+    schema = ("ticker string, date timestamp_ntz, " + ", ".join(f"{f} double" for f in ENHANCED_FEATURES)
+              + ", target int, position long")
+    df = spark.createDataFrame(rows, schema)
+    train, test = df.where("position < 900"), df.where("position >= 900")
+    quick = [mdl.LOGISTIC, mdl.LearnerSpec("small_forest", "forest", {"numTrees": 20, "maxDepth": 5}, balanced=True),
+             mdl.LearnerSpec("small_boost", "boosted", {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3})]
+    for spec in quick:
+        m = mdl.evaluate(mdl.score(mdl.fit_model(train, spec), test))
+        assert m["accuracy"] > 0.85, (spec.name, m)
+        assert 0.85 < m["roc_auc"] <= 1.0
