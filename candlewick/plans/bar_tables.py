@@ -26,6 +26,14 @@ def clean_daily_bars_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_bars(spark, tables_dir)
 
 
+def clean_daily_bars_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current bars and the quarantine of unparsable dates; return the written bars."""
+    from candlewick.session import run_folder
+
+    paths = write_daily_bars(spark, tables_dir, out_dir or run_folder(spark, "daily_bars"))
+    return spark.read.parquet(paths["bars"])
+
+
 def rejected_bar_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw bar rows quarantined for an unparsable date."""
     return B.rejected_rows(B.prepare_bar_rows(read_table(spark, tables_dir, "file_bars")))

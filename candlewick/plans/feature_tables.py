@@ -213,6 +213,7 @@ def select_features_table(spark, tables_dir):
     it is broadcast to the per-ticker latest rows, which grow with the tickers.
     """
     runs = read_table(spark, tables_dir, "model_runs")
+    report_rejected_runs(rejected_model_runs(spark, tables_dir))
     known = F.array(*[F.lit(f) for f in KNOWN_FEATURES])
     valid = runs.where(F.size(F.array_except(F.col("features"), known)) == 0).select(
         "run_id", F.posexplode("features").alias("position", "feature"))
@@ -236,6 +237,20 @@ def all_known_features(bars: DataFrame) -> DataFrame:
     return feat.enhanced_columns(with_core, keep=core_only).select("ticker", "date", *KNOWN_FEATURES)
 
 
+def report_rejected_runs(rejected: DataFrame) -> list[str]:
+    """Log each rejected run (the run table is small and fixed in size) and return the lines."""
+    import logging
+
+    lines = [
+        f"model run {r['run_id']} ({r['model_name']}) rejected: unknown features {', '.join(r['unknown_features'])}"
+        for r in rejected.orderBy("run_id").collect()
+    ]
+    log = logging.getLogger("candlewick.select_features")
+    for line in lines:
+        log.warning(line)
+    return lines
+
+
 def rejected_model_runs(spark, tables_dir):
     """Model runs whose feature list names a feature no builder makes, with those names."""
     runs = read_table(spark, tables_dir, "model_runs")

@@ -24,6 +24,14 @@ def write_training_set(spark: SparkSession, tables_dir: str, out_path: str) -> s
     return out_path
 
 
+def build_training_set_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the training table and return it as written."""
+    from candlewick.session import run_folder
+
+    path = write_training_set(spark, tables_dir, out_path or f"{run_folder(spark, 'training_set')}/table")
+    return spark.read.parquet(path)
+
+
 def min_history_table(spark: SparkSession, tables_dir: str, min_rows: int = 51) -> DataFrame:
     """Labelled complete rows of tickers with at least ``min_rows`` of them, with that count."""
     rows = ds.training_rows(feature_bars(spark, tables_dir), min_rows=min_rows)
