@@ -65,3 +65,20 @@ def test_vendor_latest_takes_whole_rows(spark, sf01):
         F.max("fetched_at").alias("newest"))
     joined = latest.join(newest, ["ticker", "bar_interval", "date"])
     assert joined.where(F.col("fetched_at") != F.col("newest").cast("timestamp_ntz")).count() == 0
+
+
+def test_request_tickers_against_python(spark, sf01):
+    from candlewick.plans.bar_tables import clean_daily_bars_table
+    from candlewick.plans.requests import resolve_request_tickers
+
+    got = {r["request_id"]: r for r in resolve_request_tickers(spark, sf01).collect()}
+    raw = spark.read.parquet(os.path.join(sf01, "signal_requests.parquet")).collect()
+    files = {r["ticker"] for r in clean_daily_bars_table(spark, sf01).select("ticker").distinct().collect()}
+    vendor = {r["ticker"] for r in spark.read.parquet(os.path.join(sf01, "vendor_bars.parquet")).select("ticker").distinct().collect()}
+    assert len(got) == len({r["request_id"] for r in raw})
+    for r in raw:
+        norm = r["ticker"].strip().upper()
+        g = got[r["request_id"]]
+        assert g["ticker_norm"] == norm
+        assert g["known_in_files"] == (norm != "" and norm in files)
+        assert g["known_in_vendor"] == (norm != "" and norm in vendor)
