@@ -120,3 +120,13 @@ def test_grouped_builder_equals_single_indicators(spark, sf01):
     for k in a:
         for c in cols:
             assert a[k][c] == b[k][c], (k, c, a[k][c], b[k][c])
+
+
+def test_tickers_never_mix(spark):
+    bars = trend_bars(spark, 70)
+    alone = {r["date"]: r for r in enhanced_columns(bars.where("ticker = 'RISE'")).collect()}
+    mixed = {r["date"]: r for r in enhanced_columns(bars).where("ticker = 'RISE'").collect()}
+    assert alone.keys() == mixed.keys()
+    for d in alone:
+        for c in ENHANCED_FEATURES:
+            assert alone[d][c] == mixed[d][c]
