@@ -31,13 +31,34 @@ RECURRENCE_COLUMNS = ("ema_12", "ema_26", "macd_signal", "ema_ratio", "adx_14")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def ema(values: np.ndarray, span: float) -> np.ndarray:
-    """``e[0] = x[0]``; ``e[i] = (1 - a) e[i-1] + a x[i]`` with ``a = 2 / (span + 1)``.
+def linear_recurrence(x: np.ndarray, d: float, init: float, block: int = 64) -> np.ndarray:
+    """``y[i] = d * y[i-1] + x[i]`` with ``y[-1] = init``, vectorised in blocks.
 
-    A missing value holds the previous average, and the next value is blended
-    with the weight the gap has accumulated (the convention of pandas'
-    ``ewm(adjust=False)``). Leading missing values stay missing.
+    Within a block of ``block`` values the sums ``sum_j d^(i-j) x[j]`` are one
+    matrix product for all blocks at once; only the carry from block to block
+    is a short scalar loop (one step per block, not per value).
     """
+    n = len(x)
+    if n == 0:
+        return np.zeros(0)
+    m = -(-n // block)
+    padded = np.zeros(m * block)
+    padded[:n] = x
+    idx = np.arange(block)
+    gap = idx[:, None] - idx[None, :]
+    weights = np.where(gap >= 0, d ** np.maximum(gap, 0), 0.0)
+    local = padded.reshape(m, block) @ weights.T
+    carry = np.empty(m)
+    c = init
+    step = d ** block
+    for b in range(m):
+        carry[b] = c
+        c = local[b, -1] + step * c
+    y = local + np.outer(carry, d ** (idx + 1))
+    return y.reshape(-1)[:n]
+
+
+def _ema_loop(values: np.ndarray, span: float) -> np.ndarray:
     a = 2.0 / (span + 1.0)
     out = np.full(len(values), np.nan)
     e = math.nan
@@ -58,7 +79,60 @@ def ema(values: np.ndarray, span: float) -> np.ndarray:
     return out
 
 
+def ema(values: np.ndarray, span: float) -> np.ndarray:
+    """``e[0] = x[0]``; ``e[i] = (1 - a) e[i-1] + a x[i]`` with ``a = 2 / (span + 1)``.
+
+    A missing value holds the previous average, and the next value is blended
+    with the weight the gap has accumulated (the convention of pandas'
+    ``ewm(adjust=False)``). Leading missing values stay missing. Series
+    without gaps take the vectorised scan; others the step-by-step rule.
+    """
+    values = np.asarray(values, dtype="float64")
+    if len(values) == 0 or np.isnan(values).any():
+        return _ema_loop(values, span)
+    a = 2.0 / (span + 1.0)
+    return linear_recurrence(a * values, 1.0 - a, values[0])
+
+
 def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np.ndarray:
+    """Wilder's ADX / 100 in [0, 1]; see :func:`_adx_loop` for the rule.
+
+    Bars with a high and low everywhere take a vectorised path: the three
+    smoothed sums and the ADX itself are linear recurrences.
+    """
+    high, low, close = (np.asarray(v, dtype="float64") for v in (high, low, close))
+    size = len(close)
+    out = np.zeros(size)
+    if size < 2 * n:
+        return out
+    if np.isnan(high).any() or np.isnan(low).any():
+        return _adx_loop(high, low, close, n)
+    up = high[1:] - high[:-1]
+    down = low[:-1] - low[1:]
+    pdm = np.where((up > down) & (up > 0), up, 0.0)
+    ndm = np.where((down > up) & (down > 0), down, 0.0)
+    prev = close[:-1]
+    tr = np.maximum(high[1:] - low[1:], np.maximum(np.abs(high[1:] - prev), np.abs(low[1:] - prev)))
+    keep = 1.0 - 1.0 / n
+
+    def smoothed(x):
+        seed = x[:n].sum()
+        return np.concatenate([[seed], linear_recurrence(x[n:], keep, seed)])
+
+    s_tr, s_p, s_n = smoothed(tr), smoothed(pdm), smoothed(ndm)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        pdi = np.where(s_tr != 0, 100.0 * s_p / s_tr, 0.0)
+        ndi = np.where(s_tr != 0, 100.0 * s_n / s_tr, 0.0)
+        total = pdi + ndi
+        dx = np.where(total != 0, 100.0 * np.abs(pdi - ndi) / total, 0.0)
+    # dx[k] belongs to bar n + k; the ADX starts at bar 2n - 1.
+    seed = dx[:n].mean()
+    values = np.concatenate([[seed], linear_recurrence(dx[n:] / n, (n - 1) / n, seed)])
+    out[2 * n - 1:] = np.clip(values / 100.0, 0.0, 1.0)
+    return out
+
+
+def _adx_loop(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np.ndarray:
     """Wilder's average directional index divided by 100, limited to [0, 1].
 
     From row 1: ``up = high - prev high``, ``down = prev low - low``; +DM is

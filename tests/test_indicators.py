@@ -130,3 +130,18 @@ def test_tickers_never_mix(spark):
     for d in alone:
         for c in ENHANCED_FEATURES:
             assert alone[d][c] == mixed[d][c]
+
+
+def test_vectorised_recurrences_equal_the_step_rule():
+    from candlewick.operators.recurrences import _adx_loop, _ema_loop
+
+    rng = np.random.default_rng(7)
+    for n in (0, 1, 5, 27, 28, 63, 64, 65, 300):
+        close = 100 + np.cumsum(rng.normal(size=n))
+        high, low = close + np.abs(rng.normal(size=n)), close - np.abs(rng.normal(size=n))
+        for span in (3, 9, 12, 26):
+            assert np.allclose(ema(close, span), _ema_loop(close, span), rtol=1e-12, atol=1e-12)
+        assert np.allclose(adx(high, low, close), _adx_loop(high, low, close), rtol=1e-9, atol=1e-12)
+    # Made-up gaps take the step-by-step rule.
+    gappy = np.array([1.0, np.nan, 2.0, 3.0])
+    assert np.allclose(ema(gappy, 12), _ema_loop(gappy, 12), equal_nan=True)
