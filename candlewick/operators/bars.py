@@ -67,18 +67,18 @@ def keep_current(rows: DataFrame, keys: list[str], stamp: str, values: list[str]
 def clean_daily_bars(file_bars: DataFrame, cluster_by_ticker: bool = True) -> DataFrame:
     """Current daily bars, one row per ``(ticker, date)``.
 
-    With ``cluster_by_ticker`` the rows are hash-partitioned by ticker before
-    the de-duplication. The aggregate on ``(ticker, date)`` accepts that
-    partitioning, and so do all per-ticker windows downstream, so the whole
-    feature pipeline runs on this single exchange. A ticker's daily history is
-    bounded by the calendar (about 260 bars a year), so one ticker never
-    outgrows a task.
+    The de-duplication groups by ``(ticker, date)`` and combines map-side
+    before its shuffle, so however many loads, repeats or corrections one
+    ticker accumulates, each task receives at most one partial row per bar.
+    With ``cluster_by_ticker`` the resulting bars, one per ticker and day and
+    so bounded by the calendar (about 260 a year per ticker), are then
+    hash-partitioned by ticker; every per-ticker window downstream reuses
+    that partitioning.
     """
     prepared = prepare_bar_rows(file_bars).where(F.col("date").isNotNull())
-    if cluster_by_ticker:
-        prepared = prepared.repartition("ticker")
     values = ["open", "high", "low", "close", "volume", "adj_close", "loaded_at"]
-    return keep_current(prepared, ["ticker", "date"], "loaded_at", values).select(*BAR_COLUMNS)
+    bars = keep_current(prepared, ["ticker", "date"], "loaded_at", values).select(*BAR_COLUMNS)
+    return bars.repartition("ticker") if cluster_by_ticker else bars
 
 
 def priced_bars(bars: DataFrame) -> DataFrame:

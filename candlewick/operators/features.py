@@ -120,7 +120,8 @@ def enhanced_columns(
     All window indicators run first; the recurrence pass (EMA, MACD, ADX)
     runs last. The grouped Python pass emits new attributes, so anything after
     it would need a fresh exchange on the ticker; placed last, it reuses the
-    windows' partitioning and ordering and the table builds on one exchange.
+    windows' partitioning and ordering, and windows and pass share one
+    exchange on the ticker.
     """
     df = bars.select(key, time, *INPUT_COLUMNS, *keep)
     df = ind.add_window_features(df, key, time, horizon)

@@ -1,10 +1,11 @@
 """Bars and counts from the trade feed (individual executions, redelivered at times).
 
-A redelivered trade is an exact copy sharing ``trade_id``. Copies of a trade
-have the same ticker and time, so they fall into the same ``(ticker, bar)``
-group: hash-partitioning once by ``(ticker, bar)`` lets de-duplication and
-bar building share a single exchange. A hot ticker's trades spread over its
-many bars, so no group holds more than one ticker-hour (or ticker-day).
+A redelivered trade is an exact copy sharing ``trade_id``. Bars are built in
+two steps that stay balanced however hot one ticker or hour is: copies are
+removed by a shuffle on ``trade_id`` (spread evenly, whatever the ticker),
+and the unique trades are then aggregated per ``(ticker, bar)`` with
+map-side partial aggregation, so a hot bar reaches its final task as one
+partial row per map task.
 """
 
 from __future__ import annotations
@@ -34,21 +35,15 @@ def bars_from_trades(trades: DataFrame, interval: str = "1h") -> DataFrame:
     summed size with NULL as 0, and ``trade_count`` the distinct trades.
     Arrival order does not matter.
     """
-    rows = (
-        trades.where(F.col("price") > 0)
-        .select(
-            "ticker",
-            bar_start("ts", interval).alias("date"),
-            "trade_id",
-            F.col("ts").cast("timestamp_ntz").alias("ts"),
-            "price",
-            "size",
-        )
-        .repartition("ticker", "date")
-    )
-    unique = rows.groupBy("ticker", "date", "trade_id").agg(
-        F.max("ts").alias("ts"), F.max("price").alias("price"), F.max("size").alias("size")
+    rows = trades.where(F.col("price") > 0).select(
+        "ticker",
+        bar_start("ts", interval).alias("date"),
+        "trade_id",
+        F.col("ts").cast("timestamp_ntz").alias("ts"),
+        "price",
+        "size",
     )
+    unique = rows.dropDuplicates(["trade_id"])
     order = F.struct(F.col("ts"), F.col("trade_id"))
     return unique.groupBy("ticker", "date").agg(
         F.min_by("price", order).alias("open"),

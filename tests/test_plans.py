@@ -21,9 +21,14 @@ def test_positions_are_exact(spark, sf01):
     assert rows == sorted(rows, key=lambda r: (r["ticker"], r["date"]))
 
 
-def test_feature_table_plans_one_exchange(spark, sf01):
+def test_feature_table_plans_one_exchange_per_key(spark, sf01):
+    """Bars de-duplicate on (ticker, date); windows and the Python pass share one exchange on ticker."""
+    import re
+
     plan = ft.enhanced_features_table(spark, sf01)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    keys = re.findall(r"hashpartitioning\(([^)]*?), \d+\)", plan)
+    assert len(keys) == 2, keys
+    assert sorted(k.split("#")[0] + ("+date" if "date" in k else "") for k in keys) == ["ticker", "ticker+date"]
     assert plan.count("FlatMapGroupsInPandas") == 1
 
 
