@@ -445,17 +445,29 @@ OBV_CHANGE_SQL = _PRICED_BARS_CTE + (
     "AND CURRENT ROW) AS obv FROM s) "
     f"SELECT ticker, date, coalesce({_div('obv', f'lag(obv, 10) {_W}')} - 1, 0) AS obv_change FROM o")
 
-CORE_FEATURES_SQL = _PRICED_BARS_CTE + (
-    ", f1 AS (SELECT ticker, date, open, high, low, close, volume, "
-    + ", ".join(f"{_div('close', f'lag(close, {n}) {_W}')} - 1 AS ret_{n}" for n in RETURN_PERIODS) + ", "
-    + ", ".join(f"{_roll('avg', 'close', n)} AS sma{n}" for n in SMA_PERIODS) + ", "
-    + ", ".join(f"{_div('close', _roll('max', 'close', n))} - 1 AS dd_{n}" for n in DRAWDOWN_PERIODS) + ", "
-    + _div("high - low", "close") + " AS range_pct FROM bars), "
-    "f2 AS (SELECT *, " + ", ".join(f"{_roll('stddev_samp', 'ret_1', n)} AS vol_{n}" for n in VOLATILITY_PERIODS) + ", "
-    + ", ".join(f"{_div('close', f'sma{n}')} - 1 AS px_sma{n}" for n in SMA_PERIODS) + ", "
-    + ", ".join(f"sma{n} - lag(sma{n}, 5) {_W} AS slope_sma{n}" for n in SLOPE_PERIODS) + " FROM f1) "
-    "SELECT ticker, date, open, high, low, close, volume, ret_1, ret_3, ret_5, ret_10, ret_20, vol_5, vol_10, vol_20, "
-    "px_sma10, px_sma20, px_sma50, slope_sma20, slope_sma50, dd_20, dd_50, range_pct, sma10, sma20, sma50 FROM f2")
+def core_features_sql(bars_cte: str) -> str:
+    """DuckDB statement of the core feature table over a CTE named ``bars``."""
+    return bars_cte + (
+        ", f1 AS (SELECT ticker, date, open, high, low, close, volume, "
+        + ", ".join(f"{_div('close', f'lag(close, {n}) {_W}')} - 1 AS ret_{n}" for n in RETURN_PERIODS) + ", "
+        + ", ".join(f"{_roll('avg', 'close', n)} AS sma{n}" for n in SMA_PERIODS) + ", "
+        + ", ".join(f"{_div('close', _roll('max', 'close', n))} - 1 AS dd_{n}" for n in DRAWDOWN_PERIODS) + ", "
+        + _div("high - low", "close") + " AS range_pct FROM bars), "
+        "f2 AS (SELECT *, " + ", ".join(f"{_roll('stddev_samp', 'ret_1', n)} AS vol_{n}" for n in VOLATILITY_PERIODS)
+        + ", " + ", ".join(f"{_div('close', f'sma{n}')} - 1 AS px_sma{n}" for n in SMA_PERIODS) + ", "
+        + ", ".join(f"sma{n} - lag(sma{n}, 5) {_W} AS slope_sma{n}" for n in SLOPE_PERIODS) + " FROM f1) "
+        "SELECT ticker, date, open, high, low, close, volume, ret_1, ret_3, ret_5, ret_10, ret_20, vol_5, vol_10, "
+        "vol_20, px_sma10, px_sma20, px_sma50, slope_sma20, slope_sma50, dd_20, dd_50, range_pct, sma10, sma20, sma50 "
+        "FROM f2")
+
+
+CORE_FEATURES_SQL = core_features_sql(_PRICED_BARS_CTE)
+
+COMPACT_FEATURES_SQL = (
+    "SELECT ticker, date, ret_1, ret_3, ret_5, ret_10, ret_20, vol_5, vol_10, vol_20, dd_20, range_pct "
+    f"FROM ({CORE_FEATURES_SQL}) c WHERE ret_1 IS NOT NULL AND ret_3 IS NOT NULL AND ret_5 IS NOT NULL "
+    "AND ret_10 IS NOT NULL AND ret_20 IS NOT NULL AND vol_5 IS NOT NULL AND vol_10 IS NOT NULL "
+    "AND vol_20 IS NOT NULL AND dd_20 IS NOT NULL AND range_pct IS NOT NULL")
 
 _CORE_NAMES = ("ret_1, ret_3, ret_5, ret_10, ret_20, vol_5, vol_10, vol_20, px_sma10, px_sma20, px_sma50, "
                "slope_sma20, slope_sma50, dd_20, dd_50, range_pct")
@@ -465,6 +477,11 @@ DROP_INCOMPLETE_SQL = f"SELECT * FROM ({CORE_FEATURES_SQL}) c WHERE {_COMPLETE}"
 
 CORE_MATRIX_SQL = f"SELECT ticker, date, {_CORE_NAMES} FROM ({DROP_INCOMPLETE_SQL}) m"
 
-LATEST_FEATURES_SQL = (
-    f"SELECT ticker, date, {_CORE_NAMES} FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn "
-    f"FROM ({CORE_MATRIX_SQL}) x) y WHERE rn = 1")
+def latest_features_sql(core_sql: str) -> str:
+    """Each ticker's latest row of a core table that is complete in every column."""
+    return (
+        f"SELECT ticker, date, {_CORE_NAMES} FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date "
+        f"DESC) AS rn FROM (SELECT * FROM ({core_sql}) c WHERE {_COMPLETE}) x) y WHERE rn = 1")
+
+
+LATEST_FEATURES_SQL = latest_features_sql(CORE_FEATURES_SQL)

@@ -85,3 +85,17 @@ SELECT ticker, date,
        CAST(sum(coalesce(size, 0)) AS DOUBLE) AS volume, count(*) AS trade_count
 FROM b GROUP BY ticker, date
 """
+
+
+def _trade_bars_cte() -> str:
+    return f"WITH bars AS ({RESAMPLE_TRADES_SQL})"
+
+
+def trade_bar_features_sql() -> str:
+    """Latest complete core features over hourly trade bars, as a DuckDB statement over ``trades``."""
+    from candlewick.operators.indicators import core_features_sql, latest_features_sql
+
+    return latest_features_sql(core_features_sql(_trade_bars_cte()))
+
+
+TRADE_BAR_FEATURES_SQL = trade_bar_features_sql()

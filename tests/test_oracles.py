@@ -104,9 +104,24 @@ INDICATOR_CASES = [
     ("drop_incomplete", ft.drop_incomplete_table, ind.DROP_INCOMPLETE_SQL),
     ("core_matrix", ft.core_matrix_table, ind.CORE_MATRIX_SQL),
     ("latest_features", ft.latest_features_table, ind.LATEST_FEATURES_SQL),
+    ("compact_features", ft.compact_features_table, ind.COMPACT_FEATURES_SQL),
 ]
 
 
+def test_trade_bar_features_match_duckdb(spark, data_root):
+    from candlewick.sources.trades import TRADE_BAR_FEATURES_SQL
+
+    folder = os.path.join(data_root, "sf0.01")
+    got = {(r["ticker"], r["date"]): r.asDict() for r in bt.trade_bar_features_table(spark, folder).collect()}
+    want = duck(folder).execute(TRADE_BAR_FEATURES_SQL).fetchdf()
+    assert len(got) == len(want)
+    for rec in want.to_dict("records"):
+        row = got[(rec["ticker"], rec["date"].to_pydatetime())]
+        for col, v in rec.items():
+            if col not in ("ticker", "date"):
+                assert row[col] == pytest.approx(float(v), rel=1e-9, abs=1e-12), (col, row[col], v)
+
+
 @pytest.mark.parametrize("name,job,sql", INDICATOR_CASES, ids=[c[0] for c in INDICATOR_CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_indicators_match_duckdb(spark, data_root, scale, name, job, sql):
