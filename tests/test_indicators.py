@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import indicators as ind
 from candlewick.operators.features import enhanced_columns, ENHANCED_FEATURES
 from candlewick.operators.recurrences import adx, ema
-from conftest import BAR_SCHEMA, day, trend_bars
+from trend_data import BAR_SCHEMA, day, trend_bars
 
 import numpy as np
 
