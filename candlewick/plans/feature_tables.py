@@ -228,13 +228,9 @@ def select_features_table(spark, tables_dir):
 
 def all_known_features(bars: DataFrame) -> DataFrame:
     """Every core and enhanced feature per bar (26 distinct), built in one per-ticker pass."""
-    core_only = [c for c in CORE_FEATURES if c not in ENHANCED_FEATURES]
-    with_core = (
-        bars.transform(ind.add_price_to_sma)
-        .transform(ind.add_sma_slope)
-        .transform(ind.add_drawdown, periods=(50,))
-    )
-    return feat.enhanced_columns(with_core, keep=core_only).select("ticker", "date", *KNOWN_FEATURES)
+    from candlewick.plans.requests import series_feature_rows
+
+    return series_feature_rows(bars, "ticker")
 
 
 def report_rejected_runs(rejected: DataFrame) -> list[str]:
