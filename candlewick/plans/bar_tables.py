@@ -116,12 +116,13 @@ def vendor_bars_as_of_table(
 def union_bars_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bars from the files and from the vendor, stacked by column name."""
     vendor = V.vendor_bars_latest(read_table(spark, tables_dir, "vendor_bars").where(F.col("bar_interval") == "1d"))
-    return B.union_bars(daily_bars(spark, tables_dir), vendor)
+    return B.union_bars(daily_bars(spark, tables_dir, cluster_by_ticker=False), vendor)
 
 
 def vendor_file_reconciliation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File close against the vendor's latest daily close, per ticker and date present on both sides."""
-    file_side = daily_bars(spark, tables_dir).select("ticker", "date", F.col("close").alias("file_close"))
+    file_side = daily_bars(spark, tables_dir, cluster_by_ticker=False).select(
+        "ticker", "date", F.col("close").alias("file_close"))
     vendor = V.vendor_bars_latest(
         read_table(spark, tables_dir, "vendor_bars").where(F.col("bar_interval") == "1d")
     ).select("ticker", "date", F.col("close").alias("vendor_close"))

@@ -23,9 +23,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current daily bars from the raw bar-file rows."""
-    return clean_daily_bars(read_table(spark, tables_dir, "file_bars"))
+def daily_bars(spark: SparkSession, tables_dir: str, cluster_by_ticker: bool = True) -> DataFrame:
+    """Current daily bars from the raw bar-file rows.
+
+    ``cluster_by_ticker`` hash-partitions them by ticker for per-ticker
+    windows; jobs that only join or stack bars skip that shuffle.
+    """
+    return clean_daily_bars(read_table(spark, tables_dir, "file_bars"), cluster_by_ticker)
 
 
 def feature_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
