@@ -67,10 +67,11 @@ def test_matches_duckdb(spark, data_root, scale, name, job, sql):
     assert rows_of(got.collect(), cols) == rows_of(want_rows, cols)
 
 
-def test_trade_bars_match_duckdb(spark, data_root):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trade_bars_match_duckdb(spark, data_root, scale):
     from candlewick.sources.trades import RESAMPLE_TRADES_SQL
 
-    folder = os.path.join(data_root, "sf0.01")
+    folder = os.path.join(data_root, scale)
     got = bt.resample_trades_to_bars_table(spark, folder)
     cols = got.columns
     want = duck(folder).execute(RESAMPLE_TRADES_SQL).fetchdf()
@@ -108,10 +109,11 @@ INDICATOR_CASES = [
 ]
 
 
-def test_trade_bar_features_match_duckdb(spark, data_root):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trade_bar_features_match_duckdb(spark, data_root, scale):
     from candlewick.sources.trades import TRADE_BAR_FEATURES_SQL
 
-    folder = os.path.join(data_root, "sf0.01")
+    folder = os.path.join(data_root, scale)
     got = {(r["ticker"], r["date"]): r.asDict() for r in bt.trade_bar_features_table(spark, folder).collect()}
     want = duck(folder).execute(TRADE_BAR_FEATURES_SQL).fetchdf()
     assert len(got) == len(want)
