@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import ntz_literal
 from candlewick.functions.windows import KEY, TIME
 from candlewick.operators.features import ENHANCED_FEATURES, enhanced_columns
 
@@ -144,7 +145,7 @@ def holdout_split_by_time(rows: DataFrame, test_size: float = 0.2, key: str = KE
     offsets = key_offsets(per_date, time, "_n", bucket_chars=4).join(per_date, time)
     holding = (F.col("offset") <= F.lit(cut)) & (F.lit(cut) < F.col("offset") + F.col("_n"))
     boundary = offsets.where(holding).agg(F.min(time).alias("_d")).first()["_d"]
-    return rows.withColumn("split", F.when(F.col(time) < F.lit(boundary), "train").otherwise("test"))
+    return rows.withColumn("split", F.when(F.col(time) < ntz_literal(boundary), "train").otherwise("test"))
 
 
 def expanding_folds(train: DataFrame, k: int = 5, n: int | None = None) -> DataFrame:

@@ -64,3 +64,23 @@ def test_signals_written_and_scored(spark, sf001):
     files = glob.glob(f"{out}/signals/*.csv")
     header = open(files[0]).readline().strip().split(",")
     assert header[-3:] == ["ticker", "direction", "prob_up"] and "date" not in header
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf01):
+    from candlewick.plans import bar_tables as bt
+    from candlewick.plans import training_tables as tt
+
+    def run():
+        return (
+            sorted(bt.resample_trades_to_bars_table(spark, sf01).select("ticker", "date", "open").collect()),
+            bt.vendor_bars_as_of_table(spark, sf01).count(),
+            sorted(tt.holdout_split_by_time_table(spark, sf01).select("ticker", "date", "split").collect()),
+        )
+
+    base = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert base == shifted
