@@ -84,3 +84,31 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf01):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert base == shifted
+
+
+def test_approximate_counts_within_five_percent(spark, sf01):
+    from candlewick.plans import bar_tables as bt
+
+    est = bt.approx_ticker_counts_table(spark, sf01).first()
+    raw = spark.read.parquet(f"{sf01}/trades.parquet")
+    exact = raw.agg(F.countDistinct("ticker"), F.countDistinct("trade_id"), F.count("*")).first()
+    assert abs(est["tickers_est"] - exact[0]) <= 0.05 * exact[0]
+    assert abs(est["trades_est"] - exact[1]) <= 0.05 * exact[1]
+    assert est["rows"] == exact[2]
+
+
+def test_approximate_medians_within_rank_bound(spark, sf01):
+    import datetime as dt
+
+    from candlewick.operators.features import ENHANCED_FEATURES
+    from candlewick.plans import feature_tables as ft
+
+    approx = {r["feature"]: r for r in ft.approx_median_impute_table(spark, sf01).collect()}
+    rows = ft.enhanced_features_table(spark, sf01).where(F.col("date") < dt.datetime(2023, 1, 1)).toPandas()
+    for f in ENHANCED_FEATURES:
+        values = sorted(rows[f].dropna())
+        n = len(values)
+        assert approx[f]["count"] == n
+        lo = values[max(1, min(n, math.floor(0.499 * n))) - 1]
+        hi = values[max(1, min(n, math.ceil(0.501 * n))) - 1]
+        assert lo <= approx[f]["median"] <= hi, f
