@@ -8,8 +8,6 @@ single exchange on the key.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -29,17 +27,6 @@ def trailing(w: WindowSpec, n: int) -> WindowSpec:
     return w.rowsBetween(-(n - 1), 0)
 
 
-def rolling(fn: Callable[[Column], Column], x: str | Column, n: int, w: WindowSpec) -> Column:
-    """``fn`` over the n rows ending at the current one, NULL unless all n are non-NULL.
-
-    This is how a fixed-length rolling statistic warms up: the first value
-    appears once the frame holds n values.
-    """
-    x = col_(x)
-    frame = trailing(w, n)
-    return F.when(F.count(x).over(frame) == F.lit(n), fn(x).over(frame))
-
-
 def running_total(x: str | Column, w: WindowSpec) -> Column:
     """Sum from the first row to the current one (NULL while all inputs are NULL)."""
     return F.sum(col_(x)).over(w.rowsBetween(Window.unboundedPreceding, 0))
