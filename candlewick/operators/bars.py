@@ -186,3 +186,17 @@ SELECT source_file, date,
        CAST(loaded_at AS TIMESTAMP) AS loaded_at
 FROM file_bars
 """
+
+REJECTED_BAR_ROWS_SQL = """
+SELECT source_file, date AS date_text,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+       CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+       CAST(loaded_at AS TIMESTAMP) AS loaded_at, 'unparsable date' AS reason
+FROM file_bars
+WHERE NOT coalesce(regexp_matches(substr(date, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                   AND try_strptime(substr(date, 1, 10), '%Y-%m-%d') IS NOT NULL, false)
+"""

@@ -233,6 +233,11 @@ def all_known_features(bars: DataFrame) -> DataFrame:
     return series_feature_rows(bars, "ticker")
 
 
+def known_features_table(spark, tables_dir):
+    """All 26 core and enhanced features per bar, warm-up rows kept."""
+    return all_known_features(_bars(spark, tables_dir))
+
+
 def report_rejected_runs(rejected: DataFrame) -> list[str]:
     """Log each rejected run (the run table is small and fixed in size) and return the lines."""
     import logging
@@ -253,3 +258,13 @@ def rejected_model_runs(spark, tables_dir):
     known = F.array(*[F.lit(f) for f in KNOWN_FEATURES])
     unknown = F.array_except(F.col("features"), known)
     return runs.select("run_id", "model_name", unknown.alias("unknown_features")).where(F.size("unknown_features") > 0)
+
+
+# DuckDB statement over a view named model_runs, listing the names no builder makes.
+REJECTED_MODEL_RUNS_SQL = (
+    "SELECT run_id, model_name, list_filter(features, lambda x: NOT list_contains(["
+    + ", ".join(f"'{f}'" for f in KNOWN_FEATURES)
+    + "], x)) AS unknown_features FROM model_runs WHERE len(list_filter(features, lambda x: NOT list_contains(["
+    + ", ".join(f"'{f}'" for f in KNOWN_FEATURES)
+    + "], x))) > 0"
+)

@@ -35,6 +35,7 @@ from candlewick.plans import training_tables as tt
 from candlewick.sources import vendor as vd
 
 CASES = [
+    ("rejected_bar_rows", bt.rejected_bar_rows, b.REJECTED_BAR_ROWS_SQL),
     ("vendor_bars_latest", bt.vendor_bars_latest_table, vd.VENDOR_BARS_LATEST_SQL),
     ("vendor_bars_as_of", bt.vendor_bars_as_of_table, vd.VENDOR_BARS_AS_OF_SQL),
     ("union_bars", bt.union_bars_table, bt.UNION_BARS_SQL),
@@ -142,3 +143,11 @@ def test_indicators_match_duckdb(spark, data_root, scale, name, job, sql):
                 assert g is None, (key, col, g, v)
             else:
                 assert g == pytest.approx(float(v), rel=1e-9, abs=1e-12), (key, col, g, v)
+
+
+def test_rejected_model_runs_match_duckdb(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    got = sorted((r["run_id"], r["model_name"], list(r["unknown_features"]))
+                 for r in ft.rejected_model_runs(spark, folder).collect())
+    want = sorted((r[0], r[1], list(r[2])) for r in duck(folder).execute(ft.REJECTED_MODEL_RUNS_SQL).fetchall())
+    assert got == want and got
