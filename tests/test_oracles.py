@@ -151,3 +151,17 @@ def test_rejected_model_runs_match_duckdb(spark, data_root):
                  for r in ft.rejected_model_runs(spark, folder).collect())
     want = sorted((r[0], r[1], list(r[2])) for r in duck(folder).execute(ft.REJECTED_MODEL_RUNS_SQL).fetchall())
     assert got == want and got
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_request_latest_features_match_duckdb(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    got = {r["request_id"]: r.asDict() for r in rq.request_latest_features(spark, folder).collect()}
+    want = duck(folder).execute(rq.REQUEST_LATEST_FEATURES_SQL).fetchdf()
+    assert len(got) == len(want)
+    for rec in want.to_dict("records"):
+        row = got[rec["request_id"]]
+        assert (row["ticker"], row["date"]) == (rec["ticker"], rec["date"].to_pydatetime())
+        for col, v in rec.items():
+            if col not in ("request_id", "ticker", "date"):
+                assert row[col] == pytest.approx(float(v), rel=1e-9, abs=1e-12), (col, row[col], v)
