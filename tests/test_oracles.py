@@ -43,6 +43,7 @@ CASES = [
     ("best_model", tt.best_model_table, met.BEST_MODEL_SQL),
     ("baseline_lift", tt.baseline_lift_table, met.BASELINE_LIFT_SQL),
     ("resolve_request_models", rq.resolve_request_models, rq.RESOLVE_REQUEST_MODELS_SQL),
+    ("resolve_request_tickers", rq.resolve_request_tickers, rq.RESOLVE_REQUEST_TICKERS_SQL),
     ("clean_daily_bars", bt.clean_daily_bars_table, b.CLEAN_DAILY_BARS_SQL),
     ("ticker_counts", bt.ticker_counts_table, b.TICKER_COUNTS_SQL),
     ("close_series", bt.close_series_table, b.CLOSE_SERIES_SQL),
