@@ -168,3 +168,11 @@ VENDOR_FILE_RECONCILIATION_SQL = _with_clean_and_vendor(
     "SELECT c.ticker, c.date, c.close AS file_close, v.close AS vendor_close, v.close - c.close AS diff, "
     "CASE WHEN c.close = 0 THEN NULL ELSE (v.close - c.close) / c.close END AS rel_diff "
     "FROM clean c JOIN vend v ON c.ticker = v.ticker AND c.date = v.date AND v.bar_interval = '1d'")
+
+READ_BARS_TICKER_SQL = """
+SELECT * FROM (
+  SELECT upper(regexp_replace(source_file, '\\.[cC][sS][vV]$', '')) AS ticker, date, open, high, low, close,
+         volume, adj_close, CAST(loaded_at AS TIMESTAMP) AS loaded_at
+  FROM file_bars) r
+WHERE ticker = 'QVX'
+"""

@@ -44,6 +44,7 @@ CASES = [
     ("baseline_lift", tt.baseline_lift_table, met.BASELINE_LIFT_SQL),
     ("resolve_request_models", rq.resolve_request_models, rq.RESOLVE_REQUEST_MODELS_SQL),
     ("resolve_request_tickers", rq.resolve_request_tickers, rq.RESOLVE_REQUEST_TICKERS_SQL),
+    ("read_bars_ticker", bt.read_bars_ticker, bt.READ_BARS_TICKER_SQL),
     ("clean_daily_bars", bt.clean_daily_bars_table, b.CLEAN_DAILY_BARS_SQL),
     ("ticker_counts", bt.ticker_counts_table, b.TICKER_COUNTS_SQL),
     ("close_series", bt.close_series_table, b.CLOSE_SERIES_SQL),
