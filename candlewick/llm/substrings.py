@@ -6,7 +6,8 @@ grouped by ranges of the hash, and in each range the smallest ``doc_id`` of ever
 is found. A window that also starts in a document of smaller id is marked. Marked
 windows of a document are merged into maximal intervals, whose words go.
 
-Windows travel packed: one row holds those of many documents for one range. Where
+Windows travel packed: one row holds those of many documents for one range, and one
+row of a range its marked windows of many documents. Where
 several documents of a task share a window, only the smallest id goes on and the
 others are marked on the spot, so a passage in a third of all documents reaches its
 range a few times only.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -78,50 +80,85 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], np.any([k[1:] != k[:-1] for k in keys], axis=0))))
 
 
-def _rows(group: np.ndarray, docs: pd.DataFrame, owner: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
-    """One row for each group (a hash range, or -1 - n for the marked windows sent on in range n)."""
-    order = np.lexsort((at, owner, group))
-    group, owner, at, hashes = group[order], owner[order], at[order], hashes[order]
-    starts = _runs(group)
-    out = []
-    for a, b in zip(starts, [*starts[1:], len(group)]):
-        heads = _runs(owner[a:b])
-        own = docs.iloc[owner[a:b][heads]]
-        marked = group[a] < 0
-        out.append(
-            (
-                int(-1 - group[a] if marked else group[a]),
-                bool(marked),
-                own["doc_id"].to_numpy(np.int64).tobytes(),
-                own["text_key"].to_numpy(np.int64).tobytes(),
-                np.diff(np.append(heads, b - a)).astype(np.int32).tobytes(),
-                _pack(at[a:b].astype(np.int32)),
-                b"" if marked else hashes[a:b].tobytes(),
-            )
-        )
-    return pd.DataFrame(out, columns=[c.split()[0] for c in PACKED.split(", ")])
+#: Windows of one group packed in a row: runs of windows of the same document, and their first words.
+PACKED = "group long, marked boolean, ids binary, keys binary, counts binary, places binary, hashes binary"
+NAMES = [c.split()[0] for c in PACKED.split(", ")]
+
+
+@dataclass
+class Windows:
+    """Windows as arrays: document id, text key, first word and hash of each."""
+
+    ids: np.ndarray
+    keys: np.ndarray
+    places: np.ndarray
+    hashes: np.ndarray
+
+    def __getitem__(self, which: np.ndarray) -> Windows:
+        return Windows(self.ids[which], self.keys[which], self.places[which], self.hashes[which])
 
+    def have_smaller(self) -> np.ndarray:
+        """Whether a window of equal hash has a smaller id here."""
+        order = np.lexsort((self.ids, self.hashes))
+        ids = self.ids[order]
+        starts = _runs(self.hashes[order])
+        found = np.empty(len(order), bool)
+        found[order] = ids > np.repeat(ids[starts], np.diff(np.append(starts, len(order))))
+        return found
 
-PACKED = "range long, marked boolean, ids binary, keys binary, counts binary, places binary, hashes binary"
+    def pack(self, group: np.ndarray, marked: bool) -> pd.DataFrame:
+        """One row for each group. Marked windows need no hash.
 
+        The leading byte of the hash stays behind, as its range says most of it.
+        """
+        order = np.lexsort((self.places, self.keys, self.ids, group))
+        group, own = group[order], self[order]
+        starts = _runs(group)
+        rows = []
+        for a, b in zip(starts, [*starts[1:], len(group)]):
+            part = own[slice(a, b)]
+            heads = _runs(part.ids, part.keys)
+            rows.append(
+                (
+                    int(group[a]),
+                    marked,
+                    part.ids[heads].tobytes(),
+                    part.keys[heads].tobytes(),
+                    np.diff(np.append(heads, b - a)).astype(np.int32).tobytes(),
+                    _pack(part.places.astype(np.int32)),
+                    b"" if marked else part.hashes.view(np.uint8).reshape(-1, 8)[:, :7].tobytes(),
+                )
+            )
+        return pd.DataFrame(rows, columns=NAMES)
+
+
+def _unpack_rows(rows: pd.DataFrame) -> Windows:
+    """All windows of packed rows; the hashes of marked rows are 0."""
+    counts = [np.frombuffer(c, np.int32) for c in rows["counts"]]
+    places = [_unpack(p, np.int32) for p in rows["places"]]
+    hashes = np.zeros((sum(map(len, places)), 8), np.uint8)
+    at = 0
+    for own, packed in zip(places, rows["hashes"]):
+        if packed:
+            hashes[at : at + len(own), :7] = np.frombuffer(packed, np.uint8).reshape(-1, 7)
+        at += len(own)
+    return Windows(
+        np.concatenate([np.repeat(np.frombuffer(i, np.int64), n) for i, n in zip(rows["ids"], counts)]),
+        np.concatenate([np.repeat(np.frombuffer(k, np.int64), n) for k, n in zip(rows["keys"], counts)]),
+        np.concatenate(places),
+        hashes.view(np.uint64).ravel(),
+    )
 
-def _settle(docs: list, found: list[np.ndarray], ranges: int) -> pd.DataFrame:
-    """Mark windows that a smaller id among these documents has too, and pack all for their ranges."""
-    docs = pd.DataFrame(docs, columns=["doc_id", "text_key"]).astype(np.int64)
+
+def _settle(docs: list[tuple[int, int]], found: list[np.ndarray], ranges: int) -> pd.DataFrame:
+    """Mark windows that a smaller id among these documents has too; send the rest to their ranges."""
     counts = [len(h) for h in found]
-    hashes = np.concatenate(found)
-    owner = np.repeat(np.arange(len(docs)), counts)
-    at = np.concatenate([np.arange(c) for c in counts])
-    ids = docs["doc_id"].to_numpy()[owner]
-    order = np.lexsort((ids, hashes))
-    starts = _runs(hashes[order])
-    least = np.repeat(ids[order][starts], np.diff(np.append(starts, len(order))))
-    marked = np.empty(len(order), bool)
-    marked[order] = ids[order] > least
-    group = ((hashes >> np.uint64(40)) % np.uint64(ranges)).astype(np.int64)
-    # marked windows of a document stay together, in a range chosen by the document
-    group[marked] = -1 - (ids[marked] % ranges)
-    return _rows(group, docs, owner, at, hashes)
+    ids, keys = (np.repeat(np.array(c, np.int64), counts) for c in zip(*docs))
+    windows = Windows(ids, keys, np.concatenate([np.arange(c) for c in counts]), np.concatenate(found))
+    marked = windows.have_smaller()
+    done, rest = windows[marked], windows[~marked]
+    span = (rest.hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    return pd.concat([rest.pack(span.astype(np.int64), False), done.pack(done.keys % ranges, True)])
 
 
 def _gather(batches: Iterator[pd.DataFrame], window: int, ranges: int) -> Iterator[pd.DataFrame]:
@@ -140,31 +177,24 @@ def _gather(batches: Iterator[pd.DataFrame], window: int, ranges: int) -> Iterat
         yield _settle(docs, found, ranges)
 
 
-MARKED = "doc_id long, text_key long, places binary"
-
-
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """Marked windows by document: those marked before, and those with a smaller id in the range."""
-    unpacked = [
-        (np.frombuffer(r.ids, np.int64), np.frombuffer(r.keys, np.int64), np.frombuffer(r.counts, np.int32), r)
-        for r in rows.itertuples()
-    ]
-    ids = np.concatenate([np.repeat(i, n) for i, _, n, _ in unpacked])
-    keys = np.concatenate([np.repeat(k, n) for _, k, n, _ in unpacked])
-    at = np.concatenate([_unpack(r.places, np.int32) for *_, r in unpacked])
-    marked = np.repeat([r.marked for *_, r in unpacked], [n.sum() for _, _, n, _ in unpacked])
-    open_ = np.flatnonzero(~marked)
-    hashes = np.concatenate([np.frombuffer(r.hashes, np.uint64) for *_, r in unpacked])
-    order = np.lexsort((ids[open_], hashes))
-    starts = _runs(hashes[order])
-    least = np.repeat(ids[open_][order][starts], np.diff(np.append(starts, len(order))))
-    marked[open_[order]] = ids[open_][order] > least
-    ids, keys, at = ids[marked], keys[marked], at[marked]
-    order = np.lexsort((at, keys, ids))
-    ids, keys, at = ids[order], keys[order], at[order]
-    starts = _runs(ids, keys)
-    parts = [at[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(at)])]
-    return pd.DataFrame({"doc_id": ids[starts], "text_key": keys[starts], "places": parts})
+def _compare(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
+    """The marked windows of one range, packed by groups of documents."""
+    done = _unpack_rows(rows[rows["marked"]]) if rows["marked"].any() else None
+    parts = [] if done is None else [done.pack(done.keys % ranges, True)]
+    if not rows["marked"].all():
+        rest = _unpack_rows(rows[~rows["marked"]])
+        rest = rest[rest.have_smaller()]
+        parts.append(rest.pack(rest.keys % ranges, True))
+    return pd.concat(parts)
+
+
+def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of a group, with the first words of its marked windows."""
+    windows = _unpack_rows(rows)
+    windows = windows[np.lexsort((windows.places, windows.keys, windows.ids))]
+    starts = _runs(windows.ids, windows.keys)
+    places = [windows.places[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(windows.ids)])]
+    return pd.DataFrame({"doc_id": windows.ids[starts], "text_key": windows.keys[starts], "places": places})
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -177,19 +207,19 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .mapInPandas(lambda batches: _gather(batches, window, ranges), PACKED)
     )
     return (
-        packed.groupBy("range")
-        .applyInPandas(_compare, MARKED)
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_list("places").alias("places"))
+        packed.groupBy("group")
+        .applyInPandas(lambda rows: _compare(rows, ranges), PACKED)
+        .groupBy("group")
+        .applyInPandas(_by_document, "doc_id long, text_key long, places binary")
     )
 
 
-def _kept(text: str | None, places, window: int) -> tuple[list[bytes], int]:
+def _kept(text: str | None, places: bytes | None, window: int) -> tuple[list[bytes], int]:
     """The words left when all marked windows are cut out, and the number of words before."""
     words = (text or "").encode("utf-8", "replace").split()
-    if places is None or not len(places):
+    if places is None:
         return words, len(words)
-    starts = np.unique(np.frombuffer(b"".join(places), np.int32))
+    starts = np.unique(np.frombuffer(places, np.int32))
     edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + window, minlength=len(words) + 1)
     keep = np.cumsum(edges)[: len(words)] == 0
     return [words[i] for i in np.flatnonzero(keep)], len(words)
