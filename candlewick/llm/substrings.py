@@ -28,8 +28,8 @@ from candlewick.llm.common import packed, unpacked
 
 WINDOW = 13
 #: Text bytes whose windows share a range, and windows that a task gathers before it sends them.
-RANGE_BYTES = 20_000_000
-GATHERED = 1_500_000
+RANGE_BYTES = 12_000_000
+GATHERED = 600_000
 
 _BASE = 0x9E3779B97F4A7C15
 _LETTERS = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
