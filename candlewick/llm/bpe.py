@@ -13,7 +13,6 @@ import hashlib
 import heapq
 import json
 import os
-import re
 import unicodedata
 from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator
@@ -30,8 +29,9 @@ from tokenizers import Tokenizer
 END = "</w>"
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 NEVER = np.iinfo(np.int64).max
+NO_MERGE = (NEVER, -1)
 #: Words whose encodings a worker remembers, and the longest word worth remembering.
-REMEMBERED, LONGEST = 200_000, 40
+REMEMBERED, LONGEST = 500_000, 40
 #: Characters of text that are split into words at a time, at least one text.
 GROUP = 1 << 19
 
@@ -47,13 +47,9 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
-def _unassigned() -> re.Pattern:
-    """Characters that this Python's Unicode tables lack; other libraries may know them."""
-    codes = [c for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"]
-    cuts = [i for i in range(1, len(codes)) if codes[i] != codes[i - 1] + 1]
-    ranges = zip([0, *cuts], [*cuts, len(codes)])
-    return re.compile("[" + "".join(f"{chr(codes[a])}-{chr(codes[b - 1])}" for a, b in ranges) + "]")
+def _has_unassigned(words: list[str]) -> bool:
+    """Whether any character is missing from this Python's Unicode tables; other libraries may know it."""
+    return any(unicodedata.category(c) == "Cn" for c in set("".join(words)))
 
 
 def split_words(text: str) -> list[str]:
@@ -105,6 +101,19 @@ class WordBpe:
 
     def merge(self, parts: list[int]) -> tuple[int, ...]:
         """Merge adjacent pairs in order of rank, then from the left, until none is left."""
+        if len(parts) > LONGEST:
+            return self._merge_long(parts)
+        parts, rank = list(parts), self.ranks.get
+        while True:
+            merges = [rank(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
+            best = min(merges, default=NO_MERGE)
+            if best is NO_MERGE:
+                return tuple(parts)
+            i = merges.index(best)
+            parts[i : i + 2] = (best[1],)
+
+    def _merge_long(self, parts: list[int]) -> tuple[int, ...]:
+        """The same with a heap of pairs, in time that grows little faster than the word."""
         parts, after = list(parts), list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
         ranks, end = self.ranks, len(parts)
@@ -207,19 +216,22 @@ class WordBpe:
 
     def _encode_group(self, texts: list[str]) -> Iterator[list[int]]:
         split = [list(self.pieces(t)) for t in texts]
-        words = set(chain.from_iterable(split))
-        if len(self.known) + len(words) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
+        words = set(chain.from_iterable(split))
         fresh = [w for w in words if w not in self.known and w not in self.special]
-        if any(map(_unassigned().search, fresh)):
+        rare = _has_unassigned(fresh)
+        if rare:
             split = [list(self.pieces(t, self._split_by_library)) for t in texts]
             words = set(chain.from_iterable(split))
-            fresh = [w for w in words if w not in self.known and w not in self.special]
+        fresh = [w for w in words if w not in self.known and w not in self.special]
         own = {w: (i,) for w, i in self.special.items()}
         own.update(zip(fresh, self.encode_words(fresh)))
-        brief = {w: ids for w, ids in own.items() if len(w) <= LONGEST and not _unassigned().search(w)}
-        self.known.update(brief)
-        ids = self.known if len(brief) == len(own) else ChainMap(self.known, own)
+        if rare:  # these words depend on how the library splits them
+            ids = ChainMap(self.known, own)
+        else:
+            self.known.update((w, ids) for w, ids in own.items() if len(w) <= LONGEST)
+            ids = ChainMap(self.known, own) if any(len(w) > LONGEST for w in fresh) else self.known
         for own_words in split:
             yield list(chain.from_iterable(map(ids.__getitem__, own_words)))
 
