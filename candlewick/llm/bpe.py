@@ -20,7 +20,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 NEVER = np.iinfo(np.int64).max
 NO_MERGE = (NEVER, -1)
 #: Words whose encodings a worker remembers, and the longest word worth remembering.
-REMEMBERED, LONGEST = 500_000, 40
+REMEMBERED, LONGEST = 300_000, 40
 #: Characters of text that are split into words at a time, at least one text.
 GROUP = 1 << 19
 
@@ -245,6 +245,11 @@ def _encoder(spec: str) -> WordBpe:
     return WordBpe(spec)
 
 
+def _plain(texts: pa.Array) -> Iterator[str]:
+    """One text at a time, so that a batch is not held twice; a null is an empty text."""
+    return (text.as_py() or "" for text in texts)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add ``ids``, the token ids of each whole text; a null text has none.
 
@@ -254,9 +259,11 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     with open(vocabulary or default_vocabulary(), encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array(x, np.int32) for x in _encoder(spec.value).encode(texts.fillna(""))])
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        encoded = [np.array(x, np.int32) for x in _encoder(spec.value).encode(_plain(texts))]
+        ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *encoded]))
 
     return docs.withColumn("ids", ids("text"))
 
@@ -266,14 +273,16 @@ def token_report(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     with open(vocabulary or default_vocabulary(), encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
-    def digests(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+    def digests(texts: pa.Array) -> pa.Array:
         encoder = _encoder(spec.value)
         sha = lambda x: hashlib.sha256(x.encode("utf-8")).hexdigest()
         rows = [
             (len(ids), sha(" ".join(map(str, ids))), sha(encoder.decode(ids)))
-            for ids in encoder.encode(texts.fillna(""))
+            for ids in encoder.encode(_plain(texts))
         ]
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))]
+        names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+        return pa.StructArray.from_arrays(columns or [pa.array([], pa.int64()), *2 * [pa.array([], pa.string())]], names)
 
     return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
