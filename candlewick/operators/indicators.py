@@ -78,7 +78,7 @@ def add_sma(df: DataFrame, periods: Iterable[int] = SMA_PERIODS, key=KEY, time=T
     windows = {}
     for n in periods:
         windows.update(_rolling_cols(f"_sma{n}", F.avg, "close", n, w))
-    return _staged(df, windows, {f"sma{n}": _gated(f"_sma{n}", n) for n in periods})
+    return _staged(df, windows, {f"sma{n}": finite(_gated(f"_sma{n}", n)) for n in periods})
 
 
 def add_price_to_sma(df: DataFrame, periods: Iterable[int] = SMA_PERIODS, key=KEY, time=TIME) -> DataFrame:
@@ -100,7 +100,7 @@ def add_sma_slope(df: DataFrame, periods: Iterable[int] = SLOPE_PERIODS, lag: in
     return _staged(
         df,
         {f"_slag{n}": F.lag(f"sma{n}", lag).over(w) for n in periods},
-        {f"slope_sma{n}": F.col(f"sma{n}") - F.col(f"_slag{n}") for n in periods},
+        {f"slope_sma{n}": finite(F.col(f"sma{n}") - F.col(f"_slag{n}")) for n in periods},
     )
 
 

@@ -152,13 +152,22 @@ def approx_medians(df: DataFrame, features: Sequence[str], accuracy: int = 10_00
     """Approximate medians with rank error at most ``n / accuracy``, plus exact counts.
 
     One pass of mergeable quantile sketches (``percentile_approx``); the
-    default accuracy bounds the rank error by 0.0001 n.
+    default accuracy bounds the rank error by 0.0001 n. A feature without
+    values has a NULL median and count 0.
     """
-    values = long_values(df, features)
-    return values.groupBy("feature").agg(
-        F.percentile_approx("value", 0.5, accuracy).alias("median"),
-        F.count(F.lit(1)).alias("count"),
-    )
+    def value(f: str):
+        number = F.col(f).cast("double")
+        return F.when(~F.isnan(number), number)
+
+    sketches = [
+        F.struct(
+            F.lit(f).alias("feature"),
+            F.percentile_approx(value(f), 0.5, accuracy).alias("median"),
+            F.count(value(f)).alias("count"),
+        )
+        for f in features
+    ]
+    return df.agg(F.array(*sketches).alias("rows")).select(F.inline("rows"))
 
 
 def standardize_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -105,7 +105,7 @@ def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np
     out = np.zeros(size)
     if size < 2 * n:
         return out
-    if np.isnan(high).any() or np.isnan(low).any():
+    if np.isnan(high).any() or np.isnan(low).any() or np.isnan(close).any():
         return _adx_loop(high, low, close, n)
     up = high[1:] - high[:-1]
     down = low[:-1] - low[1:]
@@ -197,9 +197,9 @@ def _ratio(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _recurrence_frame(pdf: pd.DataFrame, time: str, complete_over: tuple[str, ...]) -> pd.DataFrame:
     pdf = pdf.sort_values(time, kind="mergesort").reset_index(drop=True)
-    close = pdf["close"].to_numpy(dtype="float64", na_value=np.nan)
-    high = pdf["high"].to_numpy(dtype="float64", na_value=np.nan)
-    low = pdf["low"].to_numpy(dtype="float64", na_value=np.nan)
+    # an infinite price counts as missing: it must not reach other bars' values
+    prices = (pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in ("close", "high", "low"))
+    close, high, low = (np.where(np.isfinite(p), p, np.nan) for p in prices)
     fast = ema(close, 12)
     slow = ema(close, 26)
     line = fast - slow

@@ -102,3 +102,19 @@ def test_adx_matches_rule(frames):
         want = wilder_adx(g["high"].to_numpy(float), g["low"].to_numpy(float), g["close"].to_numpy(float))
         mine = got.loc[t].reindex(g["date"])["adx_14"].to_numpy()
         assert np.allclose(mine, want, rtol=1e-9, atol=1e-12), t
+
+
+def test_an_infinite_price_changes_no_earlier_bar():
+    from candlewick.operators.recurrences import _recurrence_frame
+
+    rng = np.random.default_rng(4)
+    close = 100 + rng.normal(0, 1, 150).cumsum()
+    bars = pd.DataFrame({"date": range(150), "close": close, "high": close + 1, "low": close - 1})
+    names = ["ema_12", "ema_26", "macd_signal", "ema_ratio", "adx_14"]
+    whole = _recurrence_frame(bars, "date", ())[names]
+    for column in ("close", "high", "low"):
+        odd = bars.copy()
+        odd.loc[100, column] = np.inf
+        got = _recurrence_frame(odd, "date", ())[names]
+        np.testing.assert_allclose(got[:100], whole[:100], rtol=1e-9)
+        assert not np.isinf(got).any().any()

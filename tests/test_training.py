@@ -160,3 +160,23 @@ def test_learners_recover_a_planted_signal(spark):
         m = mdl.evaluate(mdl.score(mdl.fit_model(train, spec), test))
         assert m["accuracy"] > 0.85, (spec.name, m)
         assert 0.85 < m["roc_auc"] <= 1.0
+
+
+def test_auc_of_no_scored_rows_is_null(spark):
+    none = spark.createDataFrame([], "prob_up double, target int")
+    assert met.roc_auc(none).first().roc_auc is None
+    assert met.approx_roc_auc(none).first().roc_auc is None
+
+
+def test_approximate_median_of_a_feature_without_values(spark):
+    df = spark.createDataFrame([(1.0, None), (3.0, float("nan")), (2.0, None)], "a double, b double")
+    assert [tuple(r) for r in pre.approx_medians(df, ["a", "b"]).collect()] == [("a", 2.0, 3), ("b", None, 0)]
+
+
+def test_averages_of_an_infinite_close_are_null(spark):
+    from candlewick.operators.indicators import add_sma_slope
+
+    rows = [("T", i, float("inf") if i == 25 else 10.0 + i) for i in range(60)]
+    df = add_sma_slope(spark.createDataFrame(rows, "ticker string, date int, close double"), (20,))
+    values = [(r.sma20, r.slope_sma20) for r in df.collect()]
+    assert not any(v is not None and v in (float("inf"), float("-inf")) for pair in values for v in pair)
