@@ -82,3 +82,16 @@ def test_request_tickers_against_python(spark, sf01):
         assert g["ticker_norm"] == norm
         assert g["known_in_files"] == (norm != "" and norm in files)
         assert g["known_in_vendor"] == (norm != "" and norm in vendor)
+
+
+def test_bar_files_with_quotes_other_orders_and_no_header(spark, tmp_path):
+    from candlewick.sources import bar_files
+
+    (tmp_path / "abcd.b.csv").write_text('Date,High,Low,Close,Volume\n2024-01-02,"1,001.5",3,0.5,2\n')
+    (tmp_path / "XY.csv").write_text(' Volume , close,"Adj Close",Note,date,low,high\n7,1.5,1.4,"a, b",2024-01-02 00:00:00-05:00,1,2\n')
+    got = {r.ticker: r for r in bar_files.normalize_bar_files(spark, str(tmp_path)).collect()}
+    assert (got["ABCD.B"].high, got["ABCD.B"].low, got["ABCD.B"].close, got["ABCD.B"].volume) == (None, 3, 0.5, 2)
+    assert got["XY"].date == "2024-01-02 00:00:00-05:00" and (got["XY"].adj_close, got["XY"].high) == (1.4, 2)
+    (tmp_path / "bare.csv").write_text("2024-01-02,1,2,3,4\n")
+    with pytest.raises(bar_files.MissingColumnsError, match="bare.csv: missing date, close"):
+        bar_files.normalize_bar_files(spark, str(tmp_path))
