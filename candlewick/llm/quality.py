@@ -23,7 +23,7 @@ TRAINING_ROWS = 20_000
 MEASURES = (
     "upper", "digits", "symbols", "marks", "other_bytes", "line_breaks",
     "letters_a_word", "distinct", "doubled", "log_words",
-)
+)
 
 
 def _share_table() -> np.ndarray:
