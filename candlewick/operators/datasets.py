@@ -20,9 +20,6 @@ from candlewick.functions.columns import ntz_literal
 from candlewick.functions.windows import KEY, TIME
 from candlewick.operators.features import ENHANCED_FEATURES, enhanced_columns
 
-# Keys below this count are joined back by broadcast; above it, by a shuffle join.
-BROADCAST_KEY_LIMIT = 2_000_000
-
 
 def training_rows(
     bars: DataFrame,
@@ -85,26 +82,19 @@ def key_offsets(counts: DataFrame, key: str, count_col: str, bucket_chars: int =
             F.lit(0).cast("long"),
         ),
     ).select("_b", "_bstart")
-    # One row per prefix bucket; broadcast only when the bucket count is small.
-    starts = F.broadcast(starts) if starts.count() <= BROADCAST_KEY_LIMIT else starts
     return inner.join(starts, "_b").select(key, (F.col("_bstart") + F.col("_before")).alias("offset"))
 
 
-def attach_offsets(df: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
-    """Join the per-key offsets back: by broadcast when the key count is known to be small."""
-    n_keys = offsets.count()
-    side = F.broadcast(offsets) if n_keys <= BROADCAST_KEY_LIMIT else offsets
-    return df.join(side, key)
-
-
 def with_positions(rows: DataFrame, key: str = KEY) -> DataFrame:
     """Add ``position``: the row's index in the table stacked key after key, in time order.
 
-    ``rows`` carries ``seq`` and ``ticker_rows`` from :func:`training_rows`.
+    ``rows`` carries ``seq`` and ``ticker_rows`` from :func:`training_rows`. The
+    offsets join without a hint: adaptive execution broadcasts them where they
+    turn out small.
     """
     counts = rows.groupBy(key).agg(F.max("ticker_rows").alias("ticker_rows"))
     offsets = key_offsets(counts, key, "ticker_rows")
-    return attach_offsets(rows, offsets, key).withColumn(
+    return rows.join(offsets, key).withColumn(
         "position", (F.col("offset") + F.col("seq")).cast("long")
     ).drop("offset")
 

@@ -10,142 +10,106 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def long_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``(feature, value)`` rows for the non-NULL values of the given columns."""
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
-    ).alias("kv")
-    return df.select(stacked).select("kv.*").where(F.col("value").isNotNull() & ~F.isnan("value"))
+def _number(feature: str) -> Column:
+    """The column as a double, NULL where it is not a number."""
+    value = F.col(feature).cast("double")
+    return F.when(~F.isnan(value), value)
 
 
-def _middle_of_sorted(c):
-    """Mean of the two middle values (the middle one twice for an odd count) of a column's sorted values."""
-    arr = F.sort_array(F.collect_list(c))
-    n = F.size(arr)
-    lower = F.element_at(arr, F.floor((n - 1) / 2).cast("int") + 1)
-    upper = F.element_at(arr, F.floor(n / 2).cast("int") + 1)
-    return F.when(n > 0, (lower + upper) / 2)
+@dataclass
+class _MiddleSearch:
+    """Where one column's middle values can still lie: among the ``size`` values between ``low`` and ``high``.
 
+    ``ranks`` are the places of the values sought among these, from 0.
+    """
+
+    low: float | None
+    high: float | None
+    size: int
+    ranks: list[int]
+    found: list[float]
+
+    def candidates(self, value: Column) -> Column:
+        inside = F.lit(True)
+        if self.low is not None:
+            inside = inside & (value > self.low)
+        if self.high is not None:
+            inside = inside & (value < self.high)
+        return F.when(inside, value)
+
+    def narrow(self, edges: list[float], below: list[int], equal: list[int]) -> None:
+        """Use how many candidates lie below each edge, and how many equal it."""
+        low, high, start, stop = self.low, self.high, 0, self.size
+        left = []
+        for rank in self.ranks:
+            for edge, n_below, n_equal in zip(edges, below, equal):
+                if rank < n_below:
+                    high, stop = edge, n_below
+                    left.append(rank)
+                    break
+                if rank < n_below + n_equal:
+                    self.found.append(edge)
+                    break
+                low, start = edge, n_below + n_equal
+            else:
+                left.append(rank)
+        self.low, self.high, self.size = low, high, stop - start
+        self.ranks = [rank - start for rank in left]
 
-def exact_medians(
-    df: DataFrame,
-    features: Sequence[str],
-    final_limit: int = 200_000,
-    buckets: int = 1024,
-    max_rounds: int = 16,
-) -> DataFrame:
+
+def exact_medians(df: DataFrame, features: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Exact median of each column's non-NULL values (mean of the middle two for an even count).
 
-    Columns with at most ``final_limit`` values are sorted whole in one pass
-    over the wide frame. Larger columns use a
-    distributed selection: each round histograms the values that can still
-    hold the middle ranks into ``buckets`` ranges per feature (a grouped count,
-    at most ``buckets`` rows per feature reach the driver) and keeps only the
-    buckets holding the two middle ranks. Once a feature's candidate range
-    holds at most ``final_limit`` values, they are ranked with a window
-    partitioned by feature. No task ever sees all values of a feature.
+    A quantile sketch names two values close around the middle, and a count of what
+    lies below and at them tells exactly on which side the middle is. The search goes on
+    between the two until it has the middle values themselves. Each step leaves about
+    one value in ``accuracy / 4``, however many of them are equal, so two passes suffice
+    for small columns and a few more for the largest. Only counts and edges reach the
+    driver.
 
     Returns ``feature, median, count``; the median is NULL without values.
     """
-    spark = df.sparkSession
-    clean = {f: F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")) for f in features}
-    first = df.agg(*[x for f in features for x in (
-        F.count(clean[f]).alias(f"n_{f}"), F.min(clean[f]).alias(f"lo_{f}"), F.max(clean[f]).alias(f"hi_{f}"))]).first()
-    small = [f for f in features if first[f"n_{f}"] <= final_limit]
-    result = []
-    if small:
-        # Few enough values that sorting each column's values in one task is bounded.
-        med = df.agg(*[_middle_of_sorted(clean[f]).alias(f) for f in small]).first()
-        result += [(f, None if med[f] is None else float(med[f]), int(first[f"n_{f}"])) for f in small]
-    large = [f for f in features if f not in small]
-    if not large:
-        return spark.createDataFrame(result, "feature string, median double, count bigint")
-    values = long_values(df, large)
-    stats = {f: {"feature": f, "n": first[f"n_{f}"], "lo": first[f"lo_{f}"], "hi": first[f"hi_{f}"]} for f in large}
-    state = {}
-    for f in large:
-        r = stats[f]
-        n = r["n"]
-        state[f] = {"n": n, "lo": r["lo"], "hi": r["hi"], "below": 0, "inside": n,
-                    "k": ((n - 1) // 2, n // 2)}
-
-    def in_range(fs):
-        cond = F.lit(False)
-        for f in fs:
-            s = state[f]
-            cond = cond | ((F.col("feature") == f) & F.col("value").between(F.lit(s["lo"]), F.lit(s["hi"])))
-        return cond
-
-    for _ in range(max_rounds):
-        active = [f for f, s in state.items() if s["inside"] > final_limit and s["lo"] < s["hi"]]
-        if not active:
-            break
-        lo = F.create_map(*[x for f in active for x in (F.lit(f), F.lit(state[f]["lo"]))])[F.col("feature")]
-        width = F.create_map(
-            *[x for f in active for x in (F.lit(f), F.lit((state[f]["hi"] - state[f]["lo"]) / buckets))]
-        )[F.col("feature")]
-        b = F.least(F.floor((F.col("value") - lo) / width), F.lit(buckets - 1)).cast("int")
-        hist = (
-            values.where(in_range(active))
-            .groupBy("feature", b.alias("b"))
-            .agg(F.count(F.lit(1)).alias("c"), F.min("value").alias("vmin"), F.max("value").alias("vmax"))
-            .collect()
-        )
-        per = {}
-        for r in hist:
-            per.setdefault(r["feature"], []).append(r)
-        for f in active:
-            s = state[f]
-            rows = sorted(per.get(f, []), key=lambda r: r["b"])
-            seen = s["below"]
-            low_bucket = high_bucket = None
-            below_first = s["below"]
-            inside = 0
-            for r in rows:
-                start, end = seen, seen + r["c"]
-                if low_bucket is None and s["k"][0] < end:
-                    low_bucket = r
-                    below_first = start
-                if low_bucket is not None:
-                    inside += r["c"]
-                if s["k"][1] < end:
-                    high_bucket = r
-                    break
-                seen = end
-            s["lo"], s["hi"] = low_bucket["vmin"], high_bucket["vmax"]
-            s["below"], s["inside"] = below_first, inside
-
-    settled = {f: s for f, s in state.items() if s["lo"] == s["hi"]}
-    for f, s in settled.items():
-        result.append((f, float(s["lo"]), int(s["n"])))
-    rest = [f for f in state if f not in settled]
-    if rest:
-        w = Window.partitionBy("feature").orderBy("value")
-        offsets = F.create_map(*[x for f in rest for x in (F.lit(f), F.lit(state[f]["below"]))])[F.col("feature")]
-        ranked = (
-            values.where(in_range(rest))
-            .withColumn("rank", F.row_number().over(w) - 1 + offsets)
-        )
-        wanted = F.lit(False)
-        for f in rest:
-            k1, k2 = state[f]["k"]
-            wanted = wanted | ((F.col("feature") == f) & F.col("rank").isin(k1, k2))
-        picked = ranked.where(wanted).groupBy("feature").agg(F.avg("value").alias("median")).collect()
-        for r in picked:
-            result.append((r["feature"], float(r["median"]), int(state[r["feature"]]["n"])))
-    found = {f for f, _, _ in result}
-    for f in features:
-        if f not in found:
-            result.append((f, None, int(state.get(f, {"n": 0})["n"])))
-    order = {f: i for i, f in enumerate(features)}
-    result.sort(key=lambda t: order[t[0]])
-    return spark.createDataFrame(result, "feature string, median double, count bigint")
+    margin = 2 / accuracy
+
+    def edges_around(value: Column, low: float, high: float) -> Column:
+        return F.percentile_approx(value, [max(0.0, low - margin), min(1.0, high + margin)], accuracy)
+
+    first = df.agg(*[
+        F.struct(F.count(_number(f)).alias("n"), edges_around(_number(f), 0.5, 0.5).alias("edges")).alias(f)
+        for f in features
+    ]).first()
+    searches = {
+        f: _MiddleSearch(None, None, n, sorted({(n - 1) // 2, n // 2}), []) for f in features if (n := first[f]["n"])
+    }
+    edges = {f: first[f]["edges"] for f in searches}
+    while edges:
+        counts = df.agg(*[
+            F.array(*[
+                F.count_if(test)
+                for edge in edges[f]
+                for value in [searches[f].candidates(_number(f))]
+                for test in (value < edge, value == edge)
+            ]).alias(f)
+            for f in edges
+        ]).first()
+        for f in edges:
+            searches[f].narrow(edges[f], counts[f][::2], counts[f][1::2])
+        open_ = {f: s for f, s in searches.items() if s.ranks}
+        edges = df.agg(*[
+            edges_around(s.candidates(_number(f)), (s.ranks[0] + 0.5) / s.size, (s.ranks[-1] + 0.5) / s.size).alias(f)
+            for f, s in open_.items()
+        ]).first().asDict() if open_ else {}
+    medians = {f: sum(s.found) / len(s.found) for f, s in searches.items()}
+    return df.sparkSession.createDataFrame(
+        [(f, medians.get(f), first[f]["n"]) for f in features], "feature string, median double, count bigint"
+    )
 
 
 def approx_medians(df: DataFrame, features: Sequence[str], accuracy: int = 10_000) -> DataFrame:
@@ -155,15 +119,11 @@ def approx_medians(df: DataFrame, features: Sequence[str], accuracy: int = 10_00
     default accuracy bounds the rank error by 0.0001 n. A feature without
     values has a NULL median and count 0.
     """
-    def value(f: str):
-        number = F.col(f).cast("double")
-        return F.when(~F.isnan(number), number)
-
     sketches = [
         F.struct(
             F.lit(f).alias("feature"),
-            F.percentile_approx(value(f), 0.5, accuracy).alias("median"),
-            F.count(value(f)).alias("count"),
+            F.percentile_approx(_number(f), 0.5, accuracy).alias("median"),
+            F.count(_number(f)).alias("count"),
         )
         for f in features
     ]

@@ -8,6 +8,8 @@ executor; they are computed once per job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +39,22 @@ def feature_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return priced_bars(daily_bars(spark, tables_dir))
 
 
-def training_table(spark: SparkSession, tables_dir: str, min_rows: int = 51) -> DataFrame:
-    """The labelled training rows (with ``seq`` and ``ticker_rows``), materialised."""
-    return materialize(training_rows(feature_bars(spark, tables_dir), min_rows=min_rows))
+def labelled_rows(
+    spark: SparkSession, tables_dir: str, features: Sequence[str] = ENHANCED_FEATURES, min_rows: int = 51
+) -> DataFrame:
+    """The labelled training rows with ``seq`` and ``ticker_rows``, to be read once."""
+    return training_rows(feature_bars(spark, tables_dir), min_rows=min_rows, feature_cols=features)
+
 
+def split_table(
+    spark: SparkSession, tables_dir: str, test_size: float = 0.2, features: Sequence[str] = ENHANCED_FEATURES
+) -> DataFrame:
+    """Training rows with ``position`` and ``split`` (ticker-after-ticker order).
 
-def split_table(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
-    """Training rows with ``position`` and ``split`` (ticker-after-ticker order), materialised."""
-    rows = training_table(spark, tables_dir)
-    return materialize(holdout_split(rows, test_size))
+    The rows are materialised once, with the ``features`` asked for only, as the
+    split reads them several times; position and split are added on reading.
+    """
+    return holdout_split(materialize(labelled_rows(spark, tables_dir, features)), test_size)
 
 
 def train_test(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> tuple[DataFrame, DataFrame]:

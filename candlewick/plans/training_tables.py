@@ -9,13 +9,13 @@ from candlewick.operators import datasets as ds
 from candlewick.operators import metrics as met
 from candlewick.operators import preprocess as pre
 from candlewick.operators.features import ENHANCED_FEATURES
-from candlewick.plans.common import feature_bars, split_table, train_test, training_table
-from candlewick.session import read_table
+from candlewick.plans.common import labelled_rows, materialize, split_table, train_test
+from candlewick.session import read_table, run_folder
 
 
 def build_training_set_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled training table: 20 enhanced features and next-day label per usable bar."""
-    return training_table(spark, tables_dir).select("ticker", "date", *ENHANCED_FEATURES, "target")
+    return labelled_rows(spark, tables_dir).select("ticker", "date", *ENHANCED_FEATURES, "target")
 
 
 def write_training_set(spark: SparkSession, tables_dir: str, out_path: str) -> str:
@@ -26,45 +26,42 @@ def write_training_set(spark: SparkSession, tables_dir: str, out_path: str) -> s
 
 def build_training_set_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the training table and return it as written."""
-    from candlewick.session import run_folder
-
     path = write_training_set(spark, tables_dir, out_path or f"{run_folder(spark, 'training_set')}/table")
     return spark.read.parquet(path)
 
 
 def min_history_table(spark: SparkSession, tables_dir: str, min_rows: int = 51) -> DataFrame:
     """Labelled complete rows of tickers with at least ``min_rows`` of them, with that count."""
-    rows = ds.training_rows(feature_bars(spark, tables_dir), min_rows=min_rows)
+    rows = labelled_rows(spark, tables_dir, features=(), min_rows=min_rows)
     return rows.select("ticker", "date", F.col("ticker_rows").alias("row_count"), "target")
 
 
 def holdout_split_table(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
     """First 80% of rows (ticker after ticker, in date order) train, the rest test."""
-    return split_table(spark, tables_dir, test_size).select("ticker", "date", "position", "split")
+    return split_table(spark, tables_dir, test_size, features=()).select("ticker", "date", "position", "split")
 
 
 def holdout_split_by_time_table(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
     """Split by date so that every training date precedes every test date."""
-    rows = training_table(spark, tables_dir)
+    rows = materialize(labelled_rows(spark, tables_dir, features=()))
     return ds.holdout_split_by_time(rows, test_size).select("ticker", "date", "split")
 
 
 def expanding_folds_table(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Expanding-window folds over the training rows of the holdout split."""
-    train, _ = train_test(spark, tables_dir)
-    n = train.count()
-    return ds.expanding_folds(train.select("ticker", "date", "position"), k, n).select(
+    train = split_table(spark, tables_dir, features=()).where("split = 'train'")
+    return ds.expanding_folds(train.select("ticker", "date", "position"), k).select(
         "ticker", "date", "position", "fold", "role")
 
 
 def class_balance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows per direction label."""
-    return ds.class_balance(training_table(spark, tables_dir))
+    return ds.class_balance(labelled_rows(spark, tables_dir, features=()))
 
 
 def class_balance_by_split_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training-set rows per label on each side of the holdout split."""
-    return ds.class_balance(split_table(spark, tables_dir), by=["split"])
+    return ds.class_balance(split_table(spark, tables_dir, features=()), by=["split"])
 
 
 def standardize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,8 +72,7 @@ def standardize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_weights_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class row weights that give both classes equal total weight on the training rows."""
-    train, _ = train_test(spark, tables_dir)
-    return pre.class_weights(train)
+    return pre.class_weights(split_table(spark, tables_dir, features=()).where("split = 'train'"))
 
 
 def preprocess_features_table(spark: SparkSession, tables_dir: str) -> DataFrame:

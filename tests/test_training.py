@@ -66,11 +66,32 @@ def test_medians_narrowing_rounds(spark):
     rnd = random.Random(3)
     values = [rnd.gauss(0, 1) for _ in range(5001)] + [7.0] * 1000
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = pre.exact_medians(df, ["x"], final_limit=50, buckets=16).first()
+    got = pre.exact_medians(df, ["x"], accuracy=20).first()
     s = sorted(values)
     assert got["median"] == s[len(s) // 2]
 
 
+def test_medians_with_ties_even_counts_and_no_values(spark):
+    import random
+    import statistics
+
+    rnd = random.Random(4)
+    columns = {
+        "edge": [1.0] * 2000 + [2.0] * 2000,
+        "ties": [float(rnd.randint(0, 3)) for _ in range(4000)],
+        "pair": [rnd.gauss(0, 1) for _ in range(3999)] + [None],
+        "one": [5.0] + [None] * 3999,
+        "none": [float("nan")] * 4000,
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    for accuracy in (20, 10_000):
+        got = {r["feature"]: (r["median"], r["count"]) for r in pre.exact_medians(df, list(columns), accuracy).collect()}
+        assert got.pop("none") == (None, 0)
+        for name, (median, count) in got.items():
+            values = [v for v in columns[name] if v is not None]
+            assert (median, count) == (statistics.median(values), len(values)), (name, accuracy)
+
+
 def test_metrics_published_counts(spark):
     rows = [(1, 1)] * 145 + [(0, 1)] * 147 + [(1, 0)] * 104 + [(0, 0)] * 98
     scored = spark.createDataFrame(rows, "target int, prediction int")
