@@ -38,9 +38,6 @@ ENHANCED_FEATURES = COMPACT_FEATURES + (
     "atr_14", "ema_ratio", "volume_sma_ratio", "stoch_k", "adx_14",
 )
 
-# The enhanced set without the last two oscillators, as one saved model uses it.
-SHIPPED_MODEL_FEATURES = ENHANCED_FEATURES[:-2]
-
 KNOWN_FEATURES = tuple(dict.fromkeys(CORE_FEATURES + ENHANCED_FEATURES))
 
 INPUT_COLUMNS = ("open", "high", "low", "close", "volume")

@@ -16,11 +16,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.datasets import expanding_folds
@@ -33,12 +33,17 @@ SEED = 42
 
 @dataclass(frozen=True)
 class LearnerSpec:
-    """A named learner configuration."""
+    """A named learner configuration.
+
+    ``kind`` is "logistic", "forest" or "boosted"; or any Spark ML ``estimator`` is
+    given, which is then fitted to the same preprocessed features.
+    """
 
     name: str
-    kind: str  # "logistic", "forest" or "boosted"
+    kind: str = "other"
     params: dict = field(default_factory=dict)
     balanced: bool = False
+    estimator: Estimator | None = None
 
 
 # The five candidates of a training run, in the order they are compared.
@@ -57,6 +62,10 @@ LEARNERS = {s.name: s for s in CANDIDATES}
 
 def _estimator(spec: LearnerSpec, n_weight: float):
     common = {"featuresCol": "features", "labelCol": "target"}
+    if spec.estimator is not None:
+        weight = {"weightCol": "weight"} if spec.balanced else {}
+        own = spec.estimator
+        return own.copy({own.getParam(name): value for name, value in {**common, **weight}.items()})
     if spec.kind == "logistic":
         # Summed weighted log loss plus half the squared coefficient norm is
         # Spark's mean loss plus regParam/2 * norm^2 with regParam = 1 / total weight.
@@ -85,87 +94,116 @@ def with_class_weight(df: DataFrame, label: str = "target") -> tuple[DataFrame,
     return df.withColumn("weight", expr), float(n)
 
 
-def fit_model(train: DataFrame, spec: LearnerSpec, features: Sequence[str] = ENHANCED_FEATURES) -> PipelineModel:
-    """Fit preprocessing and learner on ``train``; returns the fitted pipeline."""
-    prep = FittedPreprocessing.fit(train, features)
-    fitted_on, total = train, float(train.count())
-    if spec.balanced or spec.kind in ("logistic", "forest"):
-        fitted_on, total = with_class_weight(train)
+@dataclass(frozen=True)
+class PreparedRows:
+    """Training rows with class weights, and the preprocessing fitted to them; any learner can be fitted on it."""
+
+    rows: DataFrame
+    total_weight: float
+    preprocessing: FittedPreprocessing
+
+
+def prepare_rows(train: DataFrame, features: Sequence[str] = ENHANCED_FEATURES) -> PreparedRows:
+    """Compute what every learner needs of ``train``, once."""
+    weighted, total = with_class_weight(train)
+    return PreparedRows(weighted, total, FittedPreprocessing.fit(train, features))
+
+
+def fit_prepared(train: PreparedRows, spec: LearnerSpec) -> PipelineModel:
+    """Fit a learner on prepared rows; returns the pipeline of preprocessing and learner."""
+    features = train.preprocessing.features
     stages = [
-        prep.stage("z_"),
+        train.preprocessing.stage("z_"),
         VectorAssembler(inputCols=[f"z_{f}" for f in features], outputCol="features", handleInvalid="keep"),
-        _estimator(spec, total),
+        _estimator(spec, train.total_weight),
     ]
-    return Pipeline(stages=stages).fit(fitted_on)
+    return Pipeline(stages=stages).fit(train.rows)
 
 
-def model_features(model: PipelineModel) -> list[str]:
-    """The raw feature names a fitted pipeline reads, in model order."""
-    for st in model.stages:
-        if isinstance(st, VectorAssembler) or hasattr(st, "getInputCols"):
-            try:
-                return [c[2:] if c.startswith("z_") else c for c in st.getInputCols()]
-            except Exception:
-                continue
-    raise ValueError("pipeline has no feature assembler")
+def fit_model(train: DataFrame, spec: LearnerSpec, features: Sequence[str] = ENHANCED_FEATURES) -> PipelineModel:
+    """Fit preprocessing and learner on ``train``; returns the fitted pipeline."""
+    return fit_prepared(prepare_rows(train, features), spec)
 
 
-def score(model: PipelineModel, rows: DataFrame, keys: Sequence[str] = ("ticker", "date")) -> DataFrame:
-    """``keys, target, prediction, prob_up``; ``prob_up`` is the class-1 probability.
+def up_columns(scored: DataFrame) -> dict[str, Column]:
+    """``direction`` and ``prob_up`` of rows that a fitted pipeline has transformed.
 
-    A model that saw one class only has a single probability; it is used as is.
+    A model that saw one class only has a single probability; it is used as is. A
+    model without probabilities is read by its decision value: UP above 0, with
+    ``min(1, |value|)`` in place of a probability; one without either has none.
     """
+    up = F.col("prediction") == 1
+    if "probability" in scored.columns:
+        values = vector_to_array(F.col("probability"))
+        chance = F.when(F.size(values) > 1, values[1]).otherwise(values[0])
+    elif "rawPrediction" in scored.columns:
+        decision = vector_to_array(F.col("rawPrediction"))[1]
+        up, chance = decision > 0, F.least(F.lit(1.0), F.abs(decision))
+    else:
+        chance = F.lit(None).cast("double")
+    return {"direction": F.when(up, "UP").otherwise("DOWN"), "prob_up": chance}
+
+
+def score(model: PipelineModel, rows: DataFrame, keys: Sequence[str] = ("ticker", "date")) -> DataFrame:
+    """``keys, target, prediction, prob_up``; see :func:`up_columns` for ``prob_up``."""
     out = model.transform(rows)
-    probs = vector_to_array(F.col("probability"))
-    prob_up = F.when(F.size(probs) > 1, probs[1]).otherwise(probs[0])
     cols = [*keys]
     if "target" in rows.columns:
         cols.append("target")
-    return out.select(*cols, F.col("prediction").cast("int").alias("prediction"), prob_up.alias("prob_up"))
+    return out.select(
+        *cols, F.col("prediction").cast("int").alias("prediction"), up_columns(out)["prob_up"].alias("prob_up")
+    )
 
 
 def evaluate(scored: DataFrame) -> dict:
     """Accuracy, precision, recall, F1 and ROC AUC of scored rows, as numbers on the driver."""
-    m = binary_metrics(scored).first()
-    auc = roc_auc(scored).first()["roc_auc"]
+    scored = scored.select("target", "prediction", "prob_up").persist()
+    try:
+        m = binary_metrics(scored).first()
+        auc = roc_auc(scored).first()["roc_auc"]
+    finally:
+        scored.unpersist()
     return {
         "n": m["n"], "accuracy": m["accuracy"], "precision": m["precision"],
         "recall": m["recall"], "f1": m["f1"], "roc_auc": auc,
     }
 
 
-def cross_validate(
-    train: DataFrame,
-    spec: LearnerSpec,
-    k: int = 5,
-    features: Sequence[str] = ENHANCED_FEATURES,
-    parallelism: int = 1,
-    n: int | None = None,
-) -> list[dict]:
-    """Refit on each expanding fold of ``train`` (numbered by ``position`` from 0) and score it.
+@dataclass(frozen=True)
+class Fold:
+    """One fold of a time-series cross-validation, its training rows prepared."""
+
+    number: int
+    train: PreparedRows
+    validate: DataFrame
+
+
+def prepare_folds(train: DataFrame, k: int = 5, features: Sequence[str] = ENHANCED_FEATURES) -> list[Fold]:
+    """The expanding folds of ``train`` (numbered by ``position`` from 0), for any number of learners."""
+    folds = expanding_folds(train, k)
+
+    def part(fold: int, role: str) -> DataFrame:
+        return folds.where((F.col("fold") == fold) & (F.col("role") == role)).drop("fold", "role")
+
+    return [Fold(f, prepare_rows(part(f, "train"), features), part(f, "validate")) for f in range(k)]
+
+
+def cross_validate(folds: Sequence[Fold], spec: LearnerSpec, parallelism: int = 1) -> list[dict]:
+    """Refit on each fold and score its validation rows.
 
     Returns one dict per fold with ``fold, train_rows, validate_rows,
     accuracy, f1, roc_auc``. Folds can be fitted concurrently
     (``parallelism``); each fit is still a distributed job.
     """
-    folds = expanding_folds(train, k, n)
-
-    def run(f: int) -> dict:
-        part = folds.where(F.col("fold") == f)
-        tr = part.where(F.col("role") == "train").drop("fold", "role")
-        va = part.where(F.col("role") == "validate").drop("fold", "role")
-        model = fit_model(tr, spec, features)
-        scored = score(model, va)
-        m = evaluate(scored)
+    def run(fold: Fold) -> dict:
+        m = evaluate(score(fit_prepared(fold.train, spec), fold.validate))
         return {
-            "fold": f, "train_rows": tr.count(), "validate_rows": m["n"],
+            "fold": fold.number, "train_rows": int(fold.train.total_weight), "validate_rows": m["n"],
             "accuracy": m["accuracy"], "f1": m["f1"], "roc_auc": m["roc_auc"],
         }
 
-    if parallelism > 1:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            return list(pool.map(run, range(k)))
-    return [run(f) for f in range(k)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(run, folds))
 
 
 def mean_scores(folds: list[dict]) -> dict:
@@ -184,7 +222,7 @@ TRIAL_RANGES = {
     "learning_rate": (0.01, 0.3),
     "row_fraction": (0.6, 1.0),
     "feature_fraction": (0.6, 1.0),
-    "min_child_weight": (1.0, 10.0),
+    "min_child_weight": (1, 10),
     "min_gain": (0.0, 5.0),
 }
 
@@ -206,7 +244,7 @@ def draw_trials(trials: int, seed: int = SEED) -> list[dict]:
             "learning_rate": float(math.exp(rng.uniform(math.log(lr_lo), math.log(lr_hi)))),
             "row_fraction": float(rng.uniform(*TRIAL_RANGES["row_fraction"])),
             "feature_fraction": float(rng.uniform(*TRIAL_RANGES["feature_fraction"])),
-            "min_child_weight": float(rng.uniform(*TRIAL_RANGES["min_child_weight"])),
+            "min_child_weight": int(rng.randint(TRIAL_RANGES["min_child_weight"][0], TRIAL_RANGES["min_child_weight"][1] + 1)),
             "min_gain": float(rng.uniform(*TRIAL_RANGES["min_gain"])),
         })
     return out
@@ -222,7 +260,7 @@ def trial_spec(trial: dict) -> LearnerSpec:
             "stepSize": trial["learning_rate"],
             "subsamplingRate": trial["row_fraction"],
             "featureSubsetStrategy": repr(round(trial["feature_fraction"], 6)),
-            "minInstancesPerNode": max(1, int(round(trial["min_child_weight"]))),
+            "minInstancesPerNode": trial["min_child_weight"],
             "minInfoGain": trial["min_gain"] * GAIN_SCALE,
         },
     )
@@ -237,17 +275,13 @@ def tune_boosted(
     parallelism: int = 1,
 ) -> list[dict]:
     """Score each drawn trial by the mean F1 of ``k``-fold time-series cross-validation."""
-    n = train.count()
-    draws = draw_trials(trials, seed)
+    folds = prepare_folds(train, k, features)
 
     def run(trial: dict) -> dict:
-        folds = cross_validate(train, trial_spec(trial), k, features, n=n)
-        return {**trial, "cv_f1": mean_scores(folds)["f1"]}
+        return {**trial, "cv_f1": mean_scores(cross_validate(folds, trial_spec(trial)))["f1"]}
 
-    if parallelism > 1:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            return list(pool.map(run, draws))
-    return [run(t) for t in draws]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(run, draw_trials(trials, seed)))
 
 
 def best_trial(results: list[dict]) -> dict:

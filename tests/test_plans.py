@@ -53,10 +53,12 @@ def test_model_roundtrip_scores_identically(spark, sf001):
 def test_signals_written_and_scored(spark, sf001):
     import glob
 
-    from candlewick.plans.modeling import fit_and_save_model, predict_latest_signals
+    from candlewick.plans.modeling import predict_latest_signals, train_direction_model
     from candlewick.session import run_folder
 
-    model_dir = fit_and_save_model(spark, sf001, run_folder(spark, "test_model"))
+    model_dir = f"{run_folder(spark, 'test_model')}/run"
+    record = train_direction_model(spark, sf001, model_dir, trials=0, candidates=[mdl.LOGISTIC]).first()
+    assert record["model_name"] == "logistic" and 0 <= record["test_f1"] <= 1
     out = run_folder(spark, "test_signals")
     signals = predict_latest_signals(spark, sf001, model_dir, out)
     r = signals.agg(F.count("*"), F.min("prob_up"), F.max("prob_up")).first()
