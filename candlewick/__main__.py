@@ -7,6 +7,7 @@
     python -m candlewick upsert       --tables DIR --state DIR
     python -m candlewick refresh      --tables DIR --state DIR
 
+``upsert`` and ``refresh`` take ``--batches-per-commit N`` to catch up on many load days.
 Output folders must not exist yet; state folders are created or resumed.
 The session comes from ``spark-submit`` or the environment; set
 ``spark.checkpoint.dir`` to shared storage on a cluster.
@@ -27,6 +28,7 @@ def main(argv=None) -> None:
         p.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
         if name in ("upsert", "refresh"):
             p.add_argument("--state", required=True, help="folder keeping the table versions and commits")
+            p.add_argument("--batches-per-commit", type=int, default=1, help="load days merged at once")
         else:
             p.add_argument("--out", required=True, help="new folder for the results")
         if name == "train":
@@ -55,11 +57,11 @@ def main(argv=None) -> None:
     elif args.job == "upsert":
         from candlewick.plans.maintenance import upsert_bar_corrections
 
-        upsert_bar_corrections(spark, args.tables, state_dir=args.state)
+        upsert_bar_corrections(spark, args.tables, args.state, args.batches_per_commit)
     elif args.job == "refresh":
         from candlewick.plans.maintenance import refresh_feature_table
 
-        refresh_feature_table(spark, args.tables, state_dir=args.state)
+        refresh_feature_table(spark, args.tables, args.state, args.batches_per_commit)
 
 
 if __name__ == "__main__":

@@ -3,13 +3,12 @@
 A load batch is the bar-file rows loaded on one calendar day. Merging a batch
 keeps, per ``(ticker, date)``, the version with the latest load time (the
 larger close on a tie). That merge is associative, commutative and
-idempotent, so applying a batch twice changes nothing, and applying a run of
-consecutive batches in one Spark job gives exactly the table that applying
-them one at a time would. Batches are therefore applied in groups
-(``batches_per_commit``), each group rewriting only the ticker buckets it
-touches, followed by a commit record naming its batches and the current
-folder of every bucket. A restart reads the last
-commit and applies only the batches not yet recorded.
+idempotent, so applying a batch twice changes nothing. Each batch is one
+commit: it rewrites the ticker buckets it touches, and a record then names its
+batches and the current folder of every bucket. A restart reads the last
+commit and applies only the batches not yet recorded. A table that is far
+behind can catch up faster with several batches a commit
+(``batches_per_commit``); it is then current after each commit only.
 
 The feature table is refreshed after each commit for the buckets the commit
 touched only: every feature of a ticker depends on that ticker's bars alone,
@@ -18,15 +17,17 @@ so rebuilding those buckets and keeping the others equals a full rebuild.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import ntz_literal
 from candlewick.operators.bars import BAR_COLUMNS, keep_current, prepare_bar_rows, rejected_rows
 from candlewick.operators.features import enhanced_features
-from candlewick.session import read_table, run_folder
+from candlewick.session import path_exists, read_table, run_folder
 
 BAR_VALUES = ["open", "high", "low", "close", "volume", "adj_close", "loaded_at"]
 
@@ -87,8 +88,21 @@ class CommitLog:
 
 
 def load_batches(file_bars: DataFrame) -> DataFrame:
-    """Raw rows tagged with their load batch (calendar day of ``loaded_at``, as text)."""
-    return file_bars.withColumn("batch", F.date_format(F.col("loaded_at").cast("date"), "yyyy-MM-dd"))
+    """Raw rows tagged with their load batch (calendar day of ``loaded_at`` as text, empty without one)."""
+    day = F.date_format(F.col("loaded_at").cast("date"), "yyyy-MM-dd")
+    return file_bars.withColumn("batch", F.coalesce(day, F.lit("")))
+
+
+def rows_of(raw: DataFrame, batches: list[str]) -> DataFrame:
+    """The rows of some batches, in order; the range of load times reaches the Parquet scan."""
+    days = [dt.datetime.fromisoformat(b) for b in batches if b]
+    within = F.lit(False)
+    if days:
+        end = days[-1] + dt.timedelta(days=1)
+        within = (F.col("loaded_at") >= ntz_literal(days[0])) & (F.col("loaded_at") < ntz_literal(end))
+    if "" in batches:
+        within = within | F.col("loaded_at").isNull()
+    return raw.where(within & F.col("batch").isin(batches))
 
 
 def batch_ids(rows: DataFrame) -> list[str]:
@@ -104,7 +118,7 @@ def bucket_of(ticker: str = "ticker", buckets: int = 64):
 def merge_into(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Current bars merged with prepared incoming rows: newest load wins, larger close on a tie."""
     rows = incoming if current is None else current.unionByName(incoming)
-    return keep_current(rows.repartition("ticker"), ["ticker", "date"], "loaded_at", BAR_VALUES).select(*BAR_COLUMNS)
+    return keep_current(rows, ["ticker", "date"], "loaded_at", BAR_VALUES).select(*BAR_COLUMNS)
 
 
 def read_buckets(spark: SparkSession, paths: dict) -> DataFrame | None:
@@ -118,7 +132,7 @@ def upsert_bar_batches(
     spark: SparkSession,
     tables_dir: str,
     state_dir: str,
-    batches_per_commit: int = 512,
+    batches_per_commit: int = 1,
     stop_after_commits: int | None = None,
     on_commit=None,
     buckets: int = 64,
@@ -147,7 +161,7 @@ def upsert_bar_batches(
         if stop_after_commits is not None and commits >= stop_after_commits:
             break
         group = pending[start:start + batches_per_commit]
-        rows = prepare_bar_rows(raw.where(F.col("batch").isin(group)))
+        rows = prepare_bar_rows(rows_of(raw, group))
         version += 1
         rejected_rows(rows).write.parquet(f"{state_dir}/quarantine/v{version:06d}-{uuid.uuid4().hex}")
         accepted = rows.where(F.col("date").isNotNull()).select(*BAR_COLUMNS).withColumn("bucket", bucket_of(buckets=buckets))
@@ -170,7 +184,7 @@ def upsert_bar_batches(
 
 
 def upsert_bar_corrections(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                           batches_per_commit: int = 512) -> DataFrame:
+                           batches_per_commit: int = 1) -> DataFrame:
     """Merge all load batches into a keyed bars table, restartably; returns the final table."""
     state_dir = state_dir or run_folder(spark, "bars_upsert")
     return upsert_bar_batches(spark, tables_dir, state_dir, batches_per_commit)
@@ -180,7 +194,7 @@ def refresh_feature_table(
     spark: SparkSession,
     tables_dir: str,
     state_dir: str | None = None,
-    batches_per_commit: int = 512,
+    batches_per_commit: int = 1,
     stop_after_commits: int | None = None,
 ) -> DataFrame:
     """Keep an enhanced-feature table equal to a full rebuild as bar batches are merged.
@@ -210,7 +224,7 @@ def refresh_feature_table(
             table.write.partitionBy("bucket").parquet(root)
         for b in touched:
             folder = f"{root}/bucket={b}"
-            if _exists(spark, folder):
+            if path_exists(spark, folder):
                 paths[str(b)] = folder
             else:
                 paths.pop(str(b), None)
@@ -227,9 +241,3 @@ def refresh_feature_table(
     if not last or not last["buckets"]:
         return None
     return spark.read.parquet(*sorted(last["buckets"].values()))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

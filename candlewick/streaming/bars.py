@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators.bars import BAR_COLUMNS, keep_current, prepare_bar_rows, rejected_rows
-from candlewick.streaming.sinks import batch_folder, current_rows, run_to_end
+from candlewick.streaming.sinks import batch_folder, consume, current_rows
 
 FILE_BAR_SCHEMA = (
     "source_file string, date string, open double, high double, low double, close double, "
@@ -20,7 +20,7 @@ VALUES = ["open", "high", "low", "close", "volume", "adj_close", "loaded_at"]
 
 
 def stream_bar_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = 1, every: str | None = None) -> DataFrame:
     """Merge loaded bar rows into the keyed bars table as they arrive.
 
     Per ``(ticker, date)`` the state holds the current version (latest load,
@@ -41,8 +41,11 @@ def stream_bar_upsert(spark: SparkSession, landing_dir: str, out_dir: str, check
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         rejected_rows(batch).write.parquet(batch_folder(f"{out_dir}/quarantine", batch_id))
 
-    run_to_end(current.writeStream.outputMode("update").foreachBatch(write)
-               .option("checkpointLocation", f"{checkpoint_dir}/bars"))
-    run_to_end(rows.where(F.col("date").isNull()).writeStream.foreachBatch(quarantine)
-               .option("checkpointLocation", f"{checkpoint_dir}/quarantine"))
+    consume(
+        current.writeStream.outputMode("update").foreachBatch(write)
+        .option("checkpointLocation", f"{checkpoint_dir}/bars"),
+        rows.where(F.col("date").isNull()).writeStream.foreachBatch(quarantine)
+        .option("checkpointLocation", f"{checkpoint_dir}/quarantine"),
+        every=every,
+    )
     return current_rows(spark, folder, ["ticker", "date"], BARS_SCHEMA)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.sources.trades import TRADE_COLUMNS, bar_start
-from candlewick.streaming.sinks import batch_writer, current_rows, run_to_end
+from candlewick.streaming.sinks import batch_writer, consume, current_rows
 
 TRADE_SCHEMA = "trade_id bigint, ticker string, ts timestamp_ntz, price double, size bigint, received_at timestamp_ntz"
 BAR_SCHEMA = (
@@ -48,7 +48,7 @@ def unique_trade_stream(trades: DataFrame) -> DataFrame:
 
 
 def stream_trade_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int = 1, every: str | None = None) -> DataFrame:
     """Append each trade once to ``out_dir/trades``; returns that table after the feed is consumed."""
     unique = unique_trade_stream(trade_stream(spark, landing_dir, files_per_batch)).select(*TRADE_COLUMNS)
     writer = (
@@ -57,12 +57,12 @@ def stream_trade_dedup(spark: SparkSession, landing_dir: str, out_dir: str, chec
         .option("path", f"{out_dir}/trades")
         .option("checkpointLocation", f"{checkpoint_dir}/trades")
     )
-    run_to_end(writer)
+    consume(writer, every=every)
     return spark.read.schema(TRADE_SCHEMA).parquet(f"{out_dir}/trades")
 
 
 def stream_trade_bars(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = 1, every: str | None = None) -> DataFrame:
     """Hourly bars kept current from the feed; late trades update their own hour.
 
     Trades are de-duplicated first, then aggregated per ``(ticker, hour)``;
@@ -100,5 +100,5 @@ def stream_trade_bars(spark: SparkSession, landing_dir: str, out_dir: str, check
         .foreachBatch(batch_writer(folder))
         .option("checkpointLocation", f"{checkpoint_dir}/bars")
     )
-    run_to_end(writer)
+    consume(writer, every=every)
     return current_rows(spark, folder, ["ticker", "date"], BAR_SCHEMA)
