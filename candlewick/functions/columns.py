@@ -8,7 +8,9 @@ non-finite quotient, gives NULL, which is how the feature tables represent
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "volume", "adj_close")
@@ -21,6 +23,14 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def require_columns(df: DataFrame, names: Iterable[str]) -> None:
+    """Raise an error that names the columns a table lacks; letter case does not matter."""
+    present = {c.lower() for c in df.columns}
+    missing = [name for name in names if name.lower() not in present]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+
+
 def finite(c: str | Column) -> Column:
     """The value if it is a finite double, else NULL (NaN and +-inf become NULL)."""
     c = col_(c)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import finite
+from candlewick.functions.columns import finite, require_columns
 from candlewick.functions.windows import KEY, TIME
 from candlewick.operators import indicators as ind
 from candlewick.operators.recurrences import add_recurrences
@@ -44,8 +44,14 @@ INPUT_COLUMNS = ("open", "high", "low", "close", "volume")
 
 
 def core_features(bars: DataFrame, key: str = KEY, time: str = TIME) -> DataFrame:
-    """Inputs, the 16 core features and ``sma10``, ``sma20``, ``sma50``; warm-up rows kept."""
-    df = bars.select(key, time, *INPUT_COLUMNS)
+    """Inputs, the 16 core features and ``sma10``, ``sma20``, ``sma50``; warm-up rows kept.
+
+    Only the close is needed. Without a high and low, ``range_pct`` is ``2 * vol_5``.
+    """
+    require_columns(bars, (key, time, "close"))
+    present = {c.lower() for c in bars.columns}
+    inputs = [c for c in INPUT_COLUMNS if c in present]
+    df = bars.select(key, time, *inputs)
     df = (
         df.transform(ind.add_returns, key=key, time=time)
         .transform(ind.add_volatility, key=key, time=time)
@@ -55,7 +61,7 @@ def core_features(bars: DataFrame, key: str = KEY, time: str = TIME) -> DataFram
         .transform(ind.add_drawdown, key=key, time=time)
         .transform(ind.add_range_pct)
     )
-    return df.select(key, time, *INPUT_COLUMNS, *CORE_FEATURES, "sma10", "sma20", "sma50")
+    return df.select(key, time, *inputs, *CORE_FEATURES, "sma10", "sma20", "sma50")
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -89,6 +95,7 @@ def latest_features(core: DataFrame, key: str = KEY, time: str = TIME, min_rows:
 
 def compact_features(bars: DataFrame, key: str = KEY, time: str = TIME) -> DataFrame:
     """The 10 compact features, keeping only rows where all are finite."""
+    require_columns(bars, (key, time, "high", "low", "close"))
     df = bars.select(key, time, "high", "low", "close")
     df = (
         df.transform(ind.add_returns, key=key, time=time)
@@ -120,6 +127,7 @@ def enhanced_columns(
     windows' partitioning and ordering, and windows and pass share one
     exchange on the ticker.
     """
+    require_columns(bars, (key, time, *INPUT_COLUMNS, *keep))
     df = bars.select(key, time, *INPUT_COLUMNS, *keep)
     df = ind.add_window_features(df, key, time, horizon)
     labels = ("target",) if horizon is not None else ()

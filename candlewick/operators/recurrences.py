@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import sys
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,19 @@ from pyspark.sql import types as T
 
 from candlewick.functions.windows import KEY, TIME
 
-RECURRENCE_COLUMNS = ("ema_12", "ema_26", "macd_signal", "ema_ratio", "adx_14")
+
+@dataclass(frozen=True)
+class RecurrencePeriods:
+    """Bars of the fast and slow average, of the MACD's signal line and of the ADX."""
+
+    fast: int = 12
+    slow: int = 26
+    signal: int = 9
+    adx: int = 14
+
+    def columns(self) -> tuple[str, ...]:
+        return f"ema_{self.fast}", f"ema_{self.slow}", "macd_signal", "ema_ratio", f"adx_{self.adx}"
+
 
 # Ship this module's code with the task, so Python workers need not have the
 # package installed.
@@ -195,21 +208,22 @@ def _ratio(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(q), q, np.nan)
 
 
-def _recurrence_frame(pdf: pd.DataFrame, time: str, complete_over: tuple[str, ...]) -> pd.DataFrame:
+def _recurrence_frame(
+    pdf: pd.DataFrame,
+    time: str,
+    complete_over: tuple[str, ...],
+    periods: RecurrencePeriods = RecurrencePeriods(),
+) -> pd.DataFrame:
     pdf = pdf.sort_values(time, kind="mergesort").reset_index(drop=True)
     # an infinite price counts as missing: it must not reach other bars' values
     prices = (pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in ("close", "high", "low"))
     close, high, low = (np.where(np.isfinite(p), p, np.nan) for p in prices)
-    fast = ema(close, 12)
-    slow = ema(close, 26)
+    fast = ema(close, periods.fast)
+    slow = ema(close, periods.slow)
     line = fast - slow
-    signal = ema(line, 9)
-    out = pdf.copy()
-    out["ema_12"] = fast
-    out["ema_26"] = slow
-    out["macd_signal"] = _ratio(line - signal, close)
-    out["ema_ratio"] = _ratio(fast, slow) - 1.0
-    out["adx_14"] = adx(high, low, close, 14)
+    signal = ema(line, periods.signal)
+    values = (fast, slow, _ratio(line - signal, close), _ratio(fast, slow) - 1.0, adx(high, low, close, periods.adx))
+    out = pdf.assign(**dict(zip(periods.columns(), values)))
     if complete_over:
         values = out[list(complete_over)].to_numpy(dtype="float64", na_value=np.nan)
         complete = np.isfinite(values).all(axis=1)
@@ -225,9 +239,12 @@ def add_recurrences(
     key: str = KEY,
     time: str = TIME,
     complete_over: tuple[str, ...] = (),
+    periods: RecurrencePeriods = RecurrencePeriods(),
 ) -> DataFrame:
     """Append ``ema_12``, ``ema_26``, ``macd_signal``, ``ema_ratio`` and ``adx_14``.
 
+    Other ``periods`` change the numbers in these names too.
+
     ``macd_signal`` is the MACD line minus its 9-bar signal line, divided by
     the close; ``ema_ratio = ema_12 / ema_26 - 1``. Both are NULL for a zero
     divisor.
@@ -243,7 +260,7 @@ def add_recurrences(
     prices, window features) so little crosses to Python.
     """
     complete_over = tuple(complete_over)
-    fields = list(bars.schema.fields) + [T.StructField(c, T.DoubleType(), True) for c in RECURRENCE_COLUMNS]
+    fields = list(bars.schema.fields) + [T.StructField(c, T.DoubleType(), True) for c in periods.columns()]
     if complete_over:
         fields += [
             T.StructField("complete", T.BooleanType(), False),
@@ -253,6 +270,6 @@ def add_recurrences(
     schema = T.StructType(fields)
 
     def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _recurrence_frame(pdf, time, complete_over)
+        return _recurrence_frame(pdf, time, complete_over, periods)
 
     return bars.groupBy(key).applyInPandas(per_ticker, schema=schema)

@@ -45,7 +45,7 @@ def write_daily_bars(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
     Returns the paths written. The bars table is keyed by ``(ticker, date)``.
     """
     bars_path, quarantine_path = f"{out_dir}/bars", f"{out_dir}/quarantine"
-    daily_bars(spark, tables_dir).sortWithinPartitions("ticker", "date").write.parquet(bars_path)
+    daily_bars(spark, tables_dir, cluster_by_ticker=False).sortWithinPartitions("ticker", "date").write.parquet(bars_path)
     rejected_bar_rows(spark, tables_dir).write.parquet(quarantine_path)
     return {"bars": bars_path, "quarantine": quarantine_path}
 
@@ -80,21 +80,20 @@ def sequence_bars_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_bars_ticker(spark: SparkSession, tables_dir: str, tickers: Sequence[str] = ("QVX",)) -> DataFrame:
     """Raw bar rows of the chosen tickers, date as text; an unknown ticker is an error naming it.
 
-    The ticker filter is a projection of the file name, so the scan prunes
-    columns; only the distinct requested tickers found are checked on the driver.
+    The names of the files wanted are looked up first, in that column alone. Filtering
+    on them lets the Parquet scan skip row groups without any of these files.
     """
     wanted = sorted({t.strip().upper() for t in tickers})
     fb = read_table(spark, tables_dir, "file_bars")
-    rows = fb.select(
-        ticker_from_file("source_file").alias("ticker"),
-        "date", "open", "high", "low", "close", "volume", "adj_close",
-        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
-    ).where(F.col("ticker").isin(wanted))
-    found = {r["ticker"] for r in rows.select("ticker").distinct().collect()}
-    missing = [t for t in wanted if t not in found]
+    ticker = ticker_from_file("source_file").alias("ticker")
+    files = fb.select("source_file", ticker).where(F.col("ticker").isin(wanted)).distinct().collect()
+    missing = sorted(set(wanted) - {r["ticker"] for r in files})
     if missing:
         raise FileNotFoundError(f"no bar file for ticker(s): {', '.join(missing)}")
-    return rows
+    return fb.where(F.col("source_file").isin([r["source_file"] for r in files])).select(
+        ticker, "date", "open", "high", "low", "close", "volume", "adj_close",
+        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+    )
 
 
 def vendor_bars_latest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
