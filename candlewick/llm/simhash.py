@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.common import saved
+from candlewick.llm.common import packed, saved
 from candlewick.llm.components import connected_components
 
 CHUNK = 1 << 16
@@ -88,12 +88,17 @@ def close_links(prints: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``doc_id``, ``print``, ``component_id``: the smallest ``doc_id`` linked to each document.
 
+    Beside these, ``text_hash`` tells texts of one id apart, and ``root`` names the component.
+
     Documents link if their fingerprints differ in two bits or fewer, and reach
     others over any number of links. Texts without words (null ones too) share the
     fingerprint 0 and link like any other. A null ``doc_id`` is passed over as the
     smallest, unless a component has no other. Rows with equal ids stay apart.
     """
-    rows = saved(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("print")), "simhash")
+    rows = saved(
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(F.col("text"), shingle).alias("print")),
+        "simhash",
+    )
     prints = rows.groupBy("print").agg(F.min("doc_id").alias("first"))
     roots = connected_components(close_links(prints.select("print")))
     placed = prints.join(roots, F.col("print") == F.col("node"), "left").select(
@@ -101,19 +106,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     )
     placed = saved(placed, "simhash")
     least = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = placed.join(least, "root").select("print", "component_id")
-    return rows.join(labels, "print").select("doc_id", "print", "component_id")
+    labels = placed.join(least, "root").select("print", "root", "component_id")
+    return rows.join(labels, "print").select("doc_id", "print", "component_id", "text_hash", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller ``doc_id``.
+    """One document of each group of near duplicates: that of the smallest ``doc_id``.
 
-    Of rows that repeat a kept id, one stays. Documents without an id all stay, as
-    none of them can be named as the one to keep.
+    Texts that share an id are told apart; of such texts in one group, one stays, and
+    of rows that repeat both id and text. A document without an id stays only if its
+    group has none with one.
     """
-    kept = near_duplicates(docs, shingle).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    kept = near_duplicates(docs, shingle).groupBy("root").agg(first).select("first.doc_id", "first.text_hash")
+    keyed = packed(docs).select("row", "row.doc_id", F.xxhash64("row.text").alias("text_hash"))
+    same = keyed["doc_id"].eqNullSafe(kept["doc_id"]) & (keyed["text_hash"] == kept["text_hash"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:

@@ -66,11 +66,21 @@ def test_components_of_a_path_a_star_and_a_loop(spark):
 
 def test_near_copies_of_careless_and_empty_tables(careless, empty):
     assert simhash.near_duplicate_report(careless).count() == careless.count()
-    kept = [r.doc_id for r in simhash.drop_near_duplicates(careless).collect()]
-    assert sorted(i for i in kept if i is not None) == list(range(12)) and kept.count(None) == 2
+    kept = simhash.drop_near_duplicates(careless)
+    assert kept.columns == careless.columns
+    prints = {simhash.fingerprint(r.text) & (1 << 64) - 1 for r in careless.collect()}
+    want = set(groups(dict(enumerate(prints))).values())
+    assert kept.count() == len(want)
     assert simhash.drop_near_duplicates(empty).count() == 0 == simhash.near_duplicate_report(empty).count()
 
 
+def test_one_text_stays_of_each_group_whatever_its_ids(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in ("red", "blue", "green"))
+    rows = [(1, one), (1, one), (1, two), (2, two), (None, one), (None, three), (None, three), (3, None), (4, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(1, one), (1, two), (None, three), (3, None)} and len(kept) == 4
+
+
 def slow_removal(rows, n=13):
     first, out = {}, {}
     split = {i: re.findall(WORD, t or "") for i, t, *_ in rows}
