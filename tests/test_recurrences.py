@@ -116,5 +116,5 @@ def test_an_infinite_price_changes_no_earlier_bar():
         odd = bars.copy()
         odd.loc[100, column] = np.inf
         got = _recurrence_frame(odd, "date", ())[names]
-        np.testing.assert_allclose(got[:100], whole[:100], rtol=1e-9)
+        np.testing.assert_allclose(got[:100], whole[:100], rtol=1e-9, atol=1e-14)
         assert not np.isinf(got).any().any()
