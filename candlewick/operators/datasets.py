@@ -28,17 +28,19 @@ def training_rows(
     feature_cols: Sequence[str] = ENHANCED_FEATURES,
     key: str = KEY,
     time: str = TIME,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Complete labelled rows of tickers with at least ``min_rows`` of them.
 
-    Besides keys, features and ``target`` it keeps ``seq`` (rank of the row
+    Besides keys, features, ``target`` and the bars' columns in ``keep`` it has ``seq`` (rank of the row
     within its ticker, from 0) and ``ticker_rows`` (the ticker's row count),
     which position the row in the stacked table.
     """
-    df = enhanced_columns(bars, key, time, horizon=horizon, annotate_complete=True)
+    df = enhanced_columns(bars, key, time, horizon=horizon, keep=keep, annotate_complete=True)
     return df.where(F.col("complete") & (F.col("complete_rows") >= min_rows)).select(
         key,
         time,
+        *keep,
         *feature_cols,
         "target",
         F.col("complete_seq").alias("seq"),

@@ -39,6 +39,7 @@ ENHANCED_FEATURES = COMPACT_FEATURES + (
 )
 
 KNOWN_FEATURES = tuple(dict.fromkeys(CORE_FEATURES + ENHANCED_FEATURES))
+CORE_ONLY_FEATURES = tuple(f for f in CORE_FEATURES if f not in ENHANCED_FEATURES)
 
 INPUT_COLUMNS = ("open", "high", "low", "close", "volume")
 
@@ -64,6 +65,15 @@ def core_features(bars: DataFrame, key: str = KEY, time: str = TIME) -> DataFram
     return df.select(key, time, *inputs, *CORE_FEATURES, "sma10", "sma20", "sma50")
 
 
+def add_core_only(bars: DataFrame, key: str = KEY, time: str = TIME) -> DataFrame:
+    """Add the core features that the enhanced set lacks, to be kept beside the enhanced ones."""
+    return (
+        bars.transform(ind.add_price_to_sma, key=key, time=time)
+        .transform(ind.add_sma_slope, key=key, time=time)
+        .transform(ind.add_drawdown, periods=(50,), key=key, time=time)
+    )
+
+
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Rows with a value in every column (or in every column of ``subset``)."""
     return df.na.drop("any", subset=list(subset) if subset else None)

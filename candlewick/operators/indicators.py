@@ -453,6 +453,12 @@ def core_features_sql(bars_cte: str) -> str:
 
 CORE_FEATURES_SQL = core_features_sql(_PRICED_BARS_CTE)
 
+_ADJUSTED_BARS_CTE = _PRICED_BARS_CTE.replace(
+    "high, low, close, volume FROM ranked WHERE rn = 1 AND close", "high, low, adj_close AS close, volume FROM ranked WHERE rn = 1 AND adj_close")
+ADJUSTED_CORE_FEATURES_SQL = (
+    "SELECT * EXCLUDE (open, high, low, volume) REPLACE (2 * vol_5 AS range_pct) "
+    f"FROM ({core_features_sql(_ADJUSTED_BARS_CTE)}) a")
+
 COMPACT_FEATURES_SQL = (
     "SELECT ticker, date, ret_1, ret_3, ret_5, ret_10, ret_20, vol_5, vol_10, vol_20, dd_20, range_pct "
     f"FROM ({CORE_FEATURES_SQL}) c WHERE ret_1 IS NOT NULL AND ret_3 IS NOT NULL AND ret_5 IS NOT NULL "

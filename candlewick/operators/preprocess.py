@@ -179,6 +179,10 @@ class FittedPreprocessing:
         stds = {f: (st[f]["std"] if st[f]["std"] is not None else 1.0) for f in features}
         return cls(features, med, means, stds)
 
+    def only(self, features: Sequence[str]) -> "FittedPreprocessing":
+        """The same statistics for some of the features."""
+        return FittedPreprocessing(features, self.medians, self.means, self.stds)
+
     def expressions(self, prefix: str = ""):
         """Column expressions ``(coalesce(x, median) - mean) / std`` named ``prefix + feature``."""
         return [

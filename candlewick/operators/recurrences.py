@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from candlewick.functions.columns import require_columns
 from candlewick.functions.windows import KEY, TIME
 
 
@@ -155,7 +157,7 @@ def _adx_loop(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14)
     |DI+ - DI-| / (DI+ + DI-). ADX at row 2n-1 is the mean DX of rows n..2n-1,
     then ``ADX[i] = ((n-1) ADX[i-1] + DX[i]) / n``. Zero denominators, rows
     before 2n-1 and short histories give 0. A bar with a missing high or low
-    gives 0 and leaves every running state unchanged.
+    gives 0, is left out of sums and means, and leaves every running state unchanged.
     """
     size = len(close)
     out = np.zeros(size)
@@ -188,13 +190,13 @@ def _adx_loop(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14)
         ndi = 100.0 * s_ndm / s_tr if s_tr != 0 else 0.0
         total = pdi + ndi
         dx = 100.0 * abs(pdi - ndi) / total if total != 0 else 0.0
-        if i < 2 * n - 1:
+        if i < 2 * n:
             dx_seed.append(dx)
+        if i < 2 * n - 1:
             continue
-        if i == 2 * n - 1 or adx_value != adx_value:
-            dx_seed.append(dx)
-            adx_value = sum(dx_seed) / len(dx_seed)
-        else:
+        if adx_value != adx_value:
+            adx_value = sum(dx_seed) / len(dx_seed) if dx_seed else 0.0
+        if i >= 2 * n:
             adx_value = ((n - 1) * adx_value + dx) / n
         value = adx_value / 100.0
         out[i] = 0.0 if value != value else min(1.0, max(0.0, value))
@@ -208,6 +210,19 @@ def _ratio(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(q), q, np.nan)
 
 
+def _prices(pdf: pd.DataFrame) -> Iterator[np.ndarray]:
+    """Close, high and low; an infinite price counts as missing, so that it can't reach other bars' values."""
+    for name in ("close", "high", "low"):
+        price = pdf[name].to_numpy(dtype="float64", na_value=np.nan)
+        yield np.where(np.isfinite(price), price, np.nan)
+
+
+def _histogram(close: np.ndarray, fast: np.ndarray, slow: np.ndarray, signal: float) -> np.ndarray:
+    """The MACD line minus its signal line, divided by the close."""
+    line = fast - slow
+    return _ratio(line - ema(line, signal), close)
+
+
 def _recurrence_frame(
     pdf: pd.DataFrame,
     time: str,
@@ -215,14 +230,15 @@ def _recurrence_frame(
     periods: RecurrencePeriods = RecurrencePeriods(),
 ) -> pd.DataFrame:
     pdf = pdf.sort_values(time, kind="mergesort").reset_index(drop=True)
-    # an infinite price counts as missing: it must not reach other bars' values
-    prices = (pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in ("close", "high", "low"))
-    close, high, low = (np.where(np.isfinite(p), p, np.nan) for p in prices)
-    fast = ema(close, periods.fast)
-    slow = ema(close, periods.slow)
-    line = fast - slow
-    signal = ema(line, periods.signal)
-    values = (fast, slow, _ratio(line - signal, close), _ratio(fast, slow) - 1.0, adx(high, low, close, periods.adx))
+    close, high, low = _prices(pdf)
+    fast, slow = ema(close, periods.fast), ema(close, periods.slow)
+    values = (
+        fast,
+        slow,
+        _histogram(close, fast, slow, periods.signal),
+        _ratio(fast, slow) - 1.0,
+        adx(high, low, close, periods.adx),
+    )
     out = pdf.assign(**dict(zip(periods.columns(), values)))
     if complete_over:
         values = out[list(complete_over)].to_numpy(dtype="float64", na_value=np.nan)
@@ -273,3 +289,40 @@ def add_recurrences(
         return _recurrence_frame(pdf, time, complete_over, periods)
 
     return bars.groupBy(key).applyInPandas(per_ticker, schema=schema)
+
+
+@dataclass(frozen=True)
+class IndicatorSetting:
+    """An indicator with its periods: ``macd`` (fast, slow, signal), ``ema_ratio`` (fast, slow) or ``adx`` (one)."""
+
+    indicator: str
+    periods: tuple[int, ...]
+
+    def __post_init__(self) -> None:
+        if len(self.periods) != {"macd": 3, "ema_ratio": 2, "adx": 1}.get(self.indicator):
+            raise ValueError(f"no indicator {self.indicator!r} with {len(self.periods)} periods")
+
+    def values(self, close: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        if self.indicator == "adx":
+            return adx(high, low, close, *self.periods)
+        fast, slow = (ema(close, span) for span in self.periods[:2])
+        if self.indicator == "macd":
+            return _histogram(close, fast, slow, self.periods[2])
+        return _ratio(fast, slow) - 1.0
+
+
+def indicators_by_setting(
+    bars: DataFrame, settings: Sequence[IndicatorSetting], key: str = KEY, time: str = TIME
+) -> DataFrame:
+    """Keys and one column per setting, ``setting_0`` and so on, all from one pass per ticker."""
+    require_columns(bars, (key, time, "close", "high", "low", "volume"))
+    names = [f"setting_{i}" for i in range(len(settings))]
+    prices = bars.select(key, time, "close", "high", "low")
+    schema = T.StructType([*prices.schema.fields[:2], *[T.StructField(n, T.DoubleType()) for n in names]])
+
+    def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(time, kind="mergesort")
+        own = list(_prices(pdf))
+        return pdf[[key, time]].assign(**{n: s.values(*own) for n, s in zip(names, settings)})
+
+    return prices.groupBy(key).applyInPandas(per_ticker, schema)

@@ -16,9 +16,10 @@ from candlewick.functions.columns import safe_div, ticker_from_file
 from candlewick.operators import bars as B
 from candlewick.operators.features import CORE_FEATURES, core_features, latest_features
 from candlewick.plans.common import daily_bars
-from candlewick.session import read_table
+from candlewick.session import read_table, run_folder
 from candlewick.sources import trades as T
 from candlewick.sources import vendor as V
+from candlewick.sources.bar_files import publish_bar_files, read_published_files
 
 
 def clean_daily_bars_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,8 +29,6 @@ def clean_daily_bars_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_daily_bars_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current bars and the quarantine of unparsable dates; return the written bars."""
-    from candlewick.session import run_folder
-
     paths = write_daily_bars(spark, tables_dir, out_dir or run_folder(spark, "daily_bars"))
     return spark.read.parquet(paths["bars"])
 
@@ -101,6 +100,21 @@ def vendor_bars_latest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.vendor_bars_latest(read_table(spark, tables_dir, "vendor_bars"))
 
 
+def publish_vendor_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the vendor's current daily bars as one CSV file per ticker; return the files' rows.
+
+    Of several bars on one day, the one that starts last is written.
+    """
+    downloads = read_table(spark, tables_dir, "vendor_bars").where("bar_interval = '1d'")
+    latest = V.vendor_bars_latest(downloads).withColumns(
+        {"start": F.col("date"), "date": F.date_format("date", "yyyy-MM-dd")}
+    )
+    prices = ["open", "high", "low", "close", "volume"]
+    bars = B.keep_current(latest, ["ticker", "date"], "start", ["start", *prices])
+    folder = out_dir or f"{run_folder(spark, 'bar_files')}/bars"
+    return read_published_files(spark, publish_bar_files(bars, folder))
+
+
 def vendor_bars_as_of_table(
     spark: SparkSession,
     tables_dir: str,

@@ -17,7 +17,7 @@ from candlewick.operators import features as feat
 from candlewick.operators.features import CORE_FEATURES, ENHANCED_FEATURES, KNOWN_FEATURES
 from candlewick.operators.preprocess import approx_medians, exact_medians
 from candlewick.operators.recurrences import add_recurrences
-from candlewick.plans.common import feature_bars, materialize
+from candlewick.plans.common import daily_bars, feature_bars, materialize
 from candlewick.session import read_table
 from candlewick.sources.vendor import vendor_interval_bars
 
@@ -148,6 +148,16 @@ def drop_incomplete_table(spark, tables_dir):
     return feat.drop_incomplete(feat.core_features(_bars(spark, tables_dir)))
 
 
+def adjusted_core_features_table(spark, tables_dir):
+    """The core features on closes adjusted for splits and dividends, so that a split is no crash.
+
+    Bars without an adjusted close are left out before any lookback counts them. There is
+    no adjusted high or low, so ``range_pct`` comes from the volatility.
+    """
+    bars = daily_bars(spark, tables_dir).where("adj_close is not null")
+    return feat.core_features(bars.select("ticker", "date", F.col("adj_close").alias("close")))
+
+
 def latest_features_table(spark, tables_dir):
     """Each ticker's latest complete core-feature row."""
     return feat.latest_features(feat.core_features(_bars(spark, tables_dir)))

@@ -37,6 +37,7 @@ from candlewick.sources import vendor as vd
 CASES = [
     ("rejected_bar_rows", bt.rejected_bar_rows, b.REJECTED_BAR_ROWS_SQL),
     ("vendor_bars_latest", bt.vendor_bars_latest_table, vd.VENDOR_BARS_LATEST_SQL),
+    ("published_bars", bt.publish_vendor_bars, vd.PUBLISHED_BARS_SQL),
     ("vendor_bars_as_of", bt.vendor_bars_as_of_table, vd.VENDOR_BARS_AS_OF_SQL),
     ("union_bars", bt.union_bars_table, bt.UNION_BARS_SQL),
     ("vendor_file_reconciliation", bt.vendor_file_reconciliation_table, bt.VENDOR_FILE_RECONCILIATION_SQL),
@@ -105,6 +106,7 @@ INDICATOR_CASES = [
     ("atr", ft.atr_table, ind.ATR_SQL),
     ("obv_change", ft.obv_change_table, ind.OBV_CHANGE_SQL),
     ("core_features", ft.core_features_table, ind.CORE_FEATURES_SQL),
+    ("adjusted_core_features", ft.adjusted_core_features_table, ind.ADJUSTED_CORE_FEATURES_SQL),
     ("drop_incomplete", ft.drop_incomplete_table, ind.DROP_INCOMPLETE_SQL),
     ("core_matrix", ft.core_matrix_table, ind.CORE_MATRIX_SQL),
     ("latest_features", ft.latest_features_table, ind.LATEST_FEATURES_SQL),
