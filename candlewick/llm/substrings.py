@@ -106,6 +106,12 @@ class Windows:
         found[order] = ids > np.repeat(ids[starts], np.diff(np.append(starts, len(order))))
         return found
 
+    def shares(self, ranges: int) -> np.ndarray:
+        """The group of each window's document: copies of a text differ in id and spread over all groups."""
+        mixed = self.ids.view(np.uint64) * np.uint64(_BASE) + self.keys.view(np.uint64)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(_BASE)
+        return ((mixed >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
     def pack(self, group: np.ndarray, marked: bool) -> pd.DataFrame:
         """One row for each group. Marked windows need no hash.
 
@@ -158,7 +164,7 @@ def _settle(docs: list[tuple[int, int]], found: list[np.ndarray], ranges: int) -
     marked = windows.have_smaller()
     done, rest = windows[marked], windows[~marked]
     span = (rest.hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-    return pd.concat([rest.pack(span.astype(np.int64), False), done.pack(done.keys % ranges, True)])
+    return pd.concat([rest.pack(span.astype(np.int64), False), done.pack(done.shares(ranges), True)])
 
 
 def _gather(batches: Iterator[pd.DataFrame], window: int, ranges: int) -> Iterator[pd.DataFrame]:
@@ -180,11 +186,11 @@ def _gather(batches: Iterator[pd.DataFrame], window: int, ranges: int) -> Iterat
 def _compare(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
     """The marked windows of one range, packed by groups of documents."""
     done = _unpack_rows(rows[rows["marked"]]) if rows["marked"].any() else None
-    parts = [] if done is None else [done.pack(done.keys % ranges, True)]
+    parts = [] if done is None else [done.pack(done.shares(ranges), True)]
     if not rows["marked"].all():
         rest = _unpack_rows(rows[~rows["marked"]])
         rest = rest[rest.have_smaller()]
-        parts.append(rest.pack(rest.keys % ranges, True))
+        parts.append(rest.pack(rest.shares(ranges), True))
     return pd.concat(parts)
 
 

@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from corpus_rows import by_id
@@ -106,6 +107,16 @@ def test_repeated_passages_equal_brute_force(docs, rows, gathered, range_bytes,
     assert {i: t.text for i, t in left.items()} == {i: want[i][2] if want[i][1] else t for i, t, *_ in rows}
 
 
+def test_marked_windows_of_copies_spread_over_all_groups():
+    hashes = substrings.window_hashes(" ".join(map(str, range(60))))
+    found = [substrings._settle([(i, 7) for i in ids], [hashes] * 400, 8) for ids in (range(400), range(400, 800))]
+    compared = [substrings._compare(rows, 8) for _, rows in pd.concat(found).groupby("group")]
+    groups = {g: substrings._by_document(rows) for g, rows in pd.concat(compared).groupby("group")}
+    assert len(groups) == 8 and max(map(len, groups.values())) < 200
+    assert sorted(i for own in groups.values() for i in own["doc_id"]) == list(range(1, 800))
+    assert all(len(places) == 4 * len(hashes) for own in groups.values() for places in own["places"])
+
+
 def test_repeated_passages_of_careless_and_empty_tables(careless, empty):
     assert substrings.repeated_passage_report(careless).where("n_removed > 0").count() == 0
     assert substrings.remove_repeated_passages(careless).count() == careless.count()
