@@ -2,11 +2,12 @@
 
 The schedule is a row of slots of equal length in words. Slot ``j`` maps to the van
 der Corput point of ``j`` (its binary digits mirrored behind the point), and the
-point to the source whose part of the cumulated targets holds it. As the points
+point to the source whose part of the cumulated slots holds it. As the points
 spread evenly, every stretch of the schedule has the sources in nearly their target
-shares. Each source's documents are shuffled and laid end to end, and this line is
-cut into blocks as long as a slot. The slots of a source, ranked in schedule order,
-take its blocks in turn, starting over after the last.
+shares. Each source's documents are shuffled and laid end to end. The slots of a
+source, ranked in schedule order, take this line piece by piece, go on from its start
+after its end, and stop at the source's target. Slots stay short however large the
+corpus is, and a source of any size gives its target to the word.
 """
 
 from __future__ import annotations
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 from candlewick.llm.common import count_words, packed, saved, with_running_total
 
 WEIGHTS = (3, 1, 2)
-#: The schedule has 2 ** SLOT_BITS slots, or fewer if the mix has fewer words.
-SLOT_BITS = 18
+#: Slots get longer until a mix has no more than FEW_SLOTS of them, but never longer than SLOT_WORDS.
+FEW_SLOTS = 1 << 18
+SLOT_WORDS = 512
+#: Neighbouring points that one row stands for until they are spread over all tasks.
+POINTS = 4096
 
 
 def source_targets(
@@ -57,34 +61,63 @@ def _mirrored(number: Column, bits: Column) -> Column:
 
 
 def schedule(targets: DataFrame) -> DataFrame:
-    """``slot``, ``site``, ``rank``, ``source_size``, ``words``: the source of every slot.
+    """``slot``, ``site``, ``rank``, ``source_size``, ``goal``, ``words``: the source of every slot.
 
     2 ** b van der Corput points are the multiples of 2 ** -b, each once. So a
-    source's part of the cumulated targets holds a run of neighbouring points, and
-    mirroring a point's digits gives its slot. ``rank`` counts the source's slots
-    from 0; ``words`` is the length of a slot.
+    source's part of the cumulated slots holds a run of neighbouring points, and
+    mirroring a point's digits gives its slot. Points beyond the last source's part
+    have no slot. ``rank`` counts the source's slots from 0.
     """
     up_to = Window.orderBy("site").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slots = F.pow(F.lit(2.0), F.col("bits"))
-    return (
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slots = (
         with_slot_length(targets)
-        .withColumn("to", F.round(F.sum("target").over(up_to) / F.col("words")).cast("long"))
-        .withColumn("to", F.least(F.col("to"), slots.cast("long")))
-        .withColumn("from", F.coalesce(F.lag("to").over(Window.orderBy("site")), F.lit(0)))
-        .where(F.col("to") > F.col("from"))
-        .withColumn("point", F.explode(F.sequence("from", F.col("to") - 1)))
+        .withColumn("slots", F.ceil(F.col("goal") / F.col("words")))
+        .withColumn("to", F.sum("slots").over(up_to))
+        .withColumn("bits", F.length(F.bin(F.sum("slots").over(everything) - 1)))
+        .where("slots > 0")
+        .withColumn("first", F.explode(F.sequence(F.col("to") - F.col("slots"), F.col("to") - 1, F.lit(POINTS))))
+        .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .withColumn("point", F.explode(F.sequence("first", F.least(F.col("first") + POINTS, "to") - 1)))
         .withColumn("slot", _mirrored(F.col("point"), F.col("bits")))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("site").orderBy("slot")) - 1)
-        .select("slot", "site", "rank", "source_size", "words")
+        .withColumn("order_", F.expr("shiftleft(slot, 63 - bits)"))
+        .select("slot", "site", "order_", "source_size", "goal", "words")
     )
+    return with_running_total(slots, "site", "order_", F.lit(1), "rank").drop("order_", "part", "place")
 
 
 def with_slot_length(targets: DataFrame) -> DataFrame:
-    """Add ``bits``, the digits of a slot number, and ``words``, the length of a slot (1 or more)."""
+    """Add ``goal``, the target in whole words, and ``words``, the length of a slot (1 or more)."""
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    whole = F.greatest(F.sum("target").over(everything), F.lit(1.0))
-    bits = F.least(F.lit(SLOT_BITS), F.floor(F.log2(whole))).cast("int")
-    return targets.withColumn("bits", bits).withColumn("words", whole / F.pow(F.lit(2.0), F.col("bits")))
+    words = F.ceil(F.sum("goal").over(everything) / FEW_SLOTS)
+    return targets.withColumn("goal", F.round("target").cast("long")).withColumn(
+        "words", F.greatest(F.lit(1), F.least(F.lit(SLOT_WORDS), words)).cast("long")
+    )
+
+
+def _pieces(slots: DataFrame) -> DataFrame:
+    """``site_``, ``block_``, ``from_``, ``to_``: the pieces of each source's line that its slots take.
+
+    Slots are cut where the line starts over and at the ends of blocks of a slot's
+    length, so a block has a few pieces for each time that the line is taken.
+    """
+    size, words = F.col("source_size"), F.col("words")
+    begin = F.col("rank") * words
+    turn, block = F.col("turn") * size, F.col("block_") * words
+    return (
+        slots.withColumn("from_", begin)
+        .withColumn("to_", F.least(begin + words, "goal"))
+        .withColumn("turn", F.explode(F.sequence(F.floor(F.col("from_") / size), F.floor((F.col("to_") - 1) / size))))
+        .withColumn("from_", F.greatest(F.col("from_") - turn, F.lit(0)))
+        .withColumn("to_", F.least(F.col("to_") - turn, size))
+        .withColumn("block_", F.explode(F.sequence(F.floor(F.col("from_") / words), F.floor((F.col("to_") - 1) / words))))
+        .select(
+            F.col("site").alias("site_"),
+            "block_",
+            F.greatest("from_", block).alias("from_"),
+            F.least("to_", block + words).alias("to_"),
+        )
+    )
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5) -> DataFrame:
@@ -106,26 +139,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
         "mix_sizes",
     )
     targets = saved(source_targets(rows, weights, share), "mix_targets")
-    blocks = F.ceil(F.col("source_size") / F.col("words"))
-    turns = (
-        schedule(targets)
-        .groupBy(F.col("site").alias("site_"), (F.col("rank") % blocks).alias("block_"))
-        .agg(F.count("*").alias("times"))
-    )
-    first = F.floor(F.col("start") / F.col("words"))
-    last = F.floor((F.col("start") + F.col("size") - 1) / F.col("words"))
-    begins = F.greatest(F.col("start"), F.ceil(F.col("block") * F.col("words")))
-    ends = F.least(F.col("start") + F.col("size"), F.ceil((F.col("block") + 1) * F.col("words")))
-    pieces = (
+    begin, end = F.col("start"), F.col("start") + F.col("size")
+    first, last = F.floor(begin / F.col("words")), F.floor((end - 1) / F.col("words"))
+    blocks = (
         with_running_total(rows, "site", "order_", F.col("size"), "start")
         .join(with_slot_length(targets), "site")
         .withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
-        .withColumn("piece", F.greatest(ends - begins, F.lit(0)))
     )
+    shared = F.when(F.col("to_").isNotNull(), F.greatest(F.least(end, "to_") - F.greatest(begin, "from_"), F.lit(0)))
     return (
-        pieces.join(turns, (F.col("site") == F.col("site_")) & (F.col("block") == F.col("block_")), "left")
+        blocks.join(_pieces(schedule(targets)), (F.col("site") == F.col("site_")) & (F.col("block") == F.col("block_")), "left")
         .groupBy("site", "part", "place", "doc_id", "text_hash", "size", "source_size", "target")
-        .agg(F.coalesce(F.sum(F.col("piece") * F.col("times")), F.lit(0)).cast("long").alias("taken"))
+        .agg(F.coalesce(F.sum(shared), F.lit(0)).cast("long").alias("taken"))
         .drop("site", "part", "place")
     )
 
@@ -133,7 +158,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as many times as the mix takes it.
 
-    Blocks cut a few documents; such a document is kept whole if the mix takes more
+    Targets cut a few documents; such a document is kept whole if the mix takes more
     than half of it, or half. Documents without words are in no mix.
     """
     times = F.round(F.avg(F.col("taken") / F.col("size"))).cast("int")

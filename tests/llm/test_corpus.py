@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from corpus_rows import SCHEMA, by_id, prose
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from candlewick.llm import bpe, mixing, quality, repetition, sharding
@@ -155,6 +156,27 @@ def test_mix_meets_its_targets(spark, careless, empty):
     assert mixing.mix_sources(empty).count() == 0 == mixing.mixed_documents(empty).count()
 
 
+@pytest.mark.parametrize("few, longest", [(4, 1 << 40), (4, 64)])
+def test_long_slots_leave_no_source_short(spark, monkeypatch, few, longest):
+    monkeypatch.setattr(mixing, "FEW_SLOTS", few)
+    monkeypatch.setattr(mixing, "SLOT_WORDS", longest)
+    sources = ["large"] * 300 + ["a"] * 2 + ["small"] * 5 + ["tiny"]
+    docs = spark.createDataFrame([(i, prose(i, 7 + i % 50), "en", s, 0) for i, s in enumerate(sources)], SCHEMA)
+    got = mixing.mix_report(docs).collect()
+    taken, target = Counter(), {}
+    for r in got:
+        taken[sources[r.doc_id]] += r.taken
+        target[sources[r.doc_id]] = r.target
+        assert 0 <= r.taken <= 2 * r["size"]
+    assert len(target) == 4 and all(abs(taken[s] - target[s]) <= 0.5 for s in target)
+
+
+def test_slots_stay_short_in_large_mixes(spark):
+    parts = spark.createDataFrame([("sa", 10**9, 4e8), ("sb", 1000, 2000.0)], "site string, source_size long, target double")
+    slots = mixing.schedule(parts).groupBy("site").agg(F.count("*"), F.max("rank"), F.max("words")).collect()
+    assert sorted(map(tuple, slots)) == [("sa", 781250, 781249, 512), ("sb", 4, 3, 512)]
+
+
 def test_the_schedule_spreads_every_source_evenly(spark):
     parts = spark.createDataFrame([("sa", 1000, 700.0), ("sb", 900, 200.0), ("sc", 90, 124.0)], "site string, source_size long, target double")
     slots = [r.site for r in mixing.schedule(parts).orderBy("slot").collect()]
