@@ -4,8 +4,10 @@ A sliding window runs over every long string that mixes letters and digits. A
 window whose Shannon entropy is high for the string's character class marks the
 characters it covers. Moving the window by one changes two counts only, those of
 the character that enters and the one that leaves, so the entropy is updated from
-these two instead of being computed anew. An allow-list keeps examples, hashes that
-are labelled as such and alphabet runs out of the result.
+these two instead of being computed anew. An allow-list keeps examples and alphabet
+runs out of the result; it judges the marked characters only. Labelled hashes and
+names made of words and numbers stay out too, and the plain folders before the last
+part of a path are not looked at.
 """
 
 from __future__ import annotations
@@ -33,19 +35,25 @@ class CharacterClass:
     bits: float
 
 
+#: Of random strings of 24 characters, about one in a hundred has no window with these bits.
 CLASSES = (
     CharacterClass(r"^[0-9a-fA-F-]+$", 3.0),
-    CharacterClass(r"^[A-Za-z0-9]+$", 3.8),
-    CharacterClass(r"^[A-Za-z0-9+/_=-]+$", 4.0),
+    CharacterClass(r"^([a-z0-9]+|[A-Z0-9]+)$", 3.54),
+    CharacterClass(r"^[A-Za-z0-9]+$", 3.74),
+    CharacterClass(r"^[A-Za-z0-9+/_=-]+$", 3.78),
 )
 
-#: Strings that look random but are no secrets.
-ALLOWED = (
-    r"(?i)example|placeholder|changeme|xxxx|0123456789|abcdefgh",
+#: Parts of high entropy that are no secrets.
+ALLOWED = (r"(?i)example|placeholder|changeme|xxxx|0123456789|abcdefgh",)
+#: Whole strings that are ids or labelled hashes.
+LABELLED = (
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"(?i)^sha(1|256|512)[-_=]",
-    r"/[A-Za-z_-]+/[A-Za-z_-]+/",
 )
+#: The plain folders that a path starts with.
+FOLDERS = r"^[A-Za-z_/-]*/[A-Za-z_-]+/"
+#: Names made of words and numbers have no letter after a digit and no capital that begins no word.
+IRREGULAR = r"[0-9][A-Za-z]|[a-z][A-Z](?![a-z])"
 
 
 def _weight(count: Column) -> Column:
@@ -82,10 +90,21 @@ def entropy_spans(text: Column, window: int, allowed: tuple[str, ...]) -> Column
 
     def candidate(hit: Column) -> Column:
         good = F.regexp_like(hit, F.lit("[0-9]")) & F.regexp_like(hit, F.lit("[A-Za-z]"))
-        for pattern in allowed:
+        for pattern in LABELLED:
             good = good & ~F.regexp_like(hit, F.lit(pattern))
         return good
 
+    def file_name(span: Column) -> Column:
+        name = F.regexp_replace(span["hit"], FOLDERS, "")
+        return F.struct((span["end"] - F.length(name)).alias("start"), name.alias("hit"))
+
+    def secret(x: Column) -> Column:
+        part = F.substr(x["hit"], x["hot"]["start"] + 1, x["hot"]["end"] - x["hot"]["start"])
+        good = (x["hot"]["start"] >= 0) & F.regexp_like(part, F.lit(IRREGULAR))
+        for pattern in allowed:
+            good = good & ~F.regexp_like(part, F.lit(pattern))
+        return good
+
     def narrowed(span: Column) -> Column:
         bits = F.lit(CLASSES[-1].bits)
         for c in reversed(CLASSES[:-1]):
@@ -102,8 +121,8 @@ def entropy_spans(text: Column, window: int, allowed: tuple[str, ...]) -> Column
         )
 
     hot = F.filter(
-        F.transform(find_spans(text, "entropy", CANDIDATE, candidate), narrowed),
-        lambda x: x["hot"]["start"] >= 0,
+        F.transform(F.transform(find_spans(text, "entropy", CANDIDATE, candidate), file_name), narrowed),
+        secret,
     )
     return F.transform(hot, moved).cast(SPAN)
 
