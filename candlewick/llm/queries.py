@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.llm.bpe import token_report
 from candlewick.llm.digests import compare_with_edits
+from candlewick.llm.divergence import divergence_report
+from candlewick.llm.exact_copies import copies_report
 from candlewick.llm.mixing import mix_report
 from candlewick.llm.pii import personal_data_report
 from candlewick.llm.quality import quality_report
@@ -65,3 +67,13 @@ def repeated_passages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words a mix of all sources takes of every document."""
     return mix_report(read_table(spark, tables_dir, "documents"))
+
+
+def exact_copies_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of every group of equal texts."""
+    return copies_report(read_table(spark, tables_dir, "documents"))
+
+
+def source_divergence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the words of every source differ from those of the other sources of its language."""
+    return divergence_report(read_table(spark, tables_dir, "documents"))
