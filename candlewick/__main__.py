@@ -27,8 +27,7 @@ def main(argv=None) -> None:
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
         if name in ("upsert", "refresh"):
-            p.add_argument("--state", required=True, help="folder keeping the table versions and commits")
-            p.add_argument("--batches-per-commit", type=int, default=1, help="load days merged at once")
+            p.add_argument("--state", required=True, help="folder that keeps the tables from run to run")
         else:
             p.add_argument("--out", required=True, help="new folder for the results")
         if name == "train":
@@ -57,11 +56,11 @@ def main(argv=None) -> None:
     elif args.job == "upsert":
         from candlewick.plans.maintenance import upsert_bar_corrections
 
-        upsert_bar_corrections(spark, args.tables, args.state, args.batches_per_commit)
+        upsert_bar_corrections(spark, args.tables, args.state)
     elif args.job == "refresh":
         from candlewick.plans.maintenance import refresh_feature_table
 
-        refresh_feature_table(spark, args.tables, args.state, args.batches_per_commit)
+        refresh_feature_table(spark, args.tables, args.state)
 
 
 if __name__ == "__main__":

@@ -64,8 +64,9 @@ def with_running_total(
     ranged = part.withColumn("place", F.row_number().over(inside)).withColumn(
         name, F.coalesce(F.sum("value_").over(before), F.lit(0))
     )
+    # the rows are dealt by group and part already; the hint keeps Spark from broadcasting them
     return (
-        ranged.join(offsets, (F.col(group) == F.col("group_")) & (F.col("part") == F.col("part_")))
+        ranged.hint("merge").join(offsets, (F.col(group) == F.col("group_")) & (F.col("part") == F.col("part_")))
         .withColumn(name, F.col(name) + F.col("offset_"))
         .drop("group_", "part_", "offset_", "value_")
     )

@@ -211,11 +211,13 @@ def copies_report(docs: DataFrame) -> DataFrame:
     early = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
     older = store_snapshot(distinct_texts(docs.where(early)), run_folder(docs.sparkSession, "exact_copies"))
     newer = group_batch(docs.where(~early), [older]).select("digest", F.coalesce("old_id", "keep_id").alias("keep_id"), "size")
-    groups = (
+    # as a table of its own, so that Spark can split the join of a text with very many copies
+    groups = saved(
         older.texts.select("digest", "keep_id", "size")
         .unionByName(newer)
         .groupBy("digest")
-        .agg(F.min("keep_id").alias("keep_id"), F.sum("size").alias("group_size"))
+        .agg(F.min("keep_id").alias("keep_id"), F.sum("size").alias("group_size")),
+        "exact_copies",
     )
     return (
         docs.select("doc_id", digest(normalised(F.col("text"))).alias("digest"))

@@ -6,8 +6,9 @@ point to the source whose part of the cumulated slots holds it. As the points
 spread evenly, every stretch of the schedule has the sources in nearly their target
 shares. Each source's documents are shuffled and laid end to end. The slots of a
 source, ranked in schedule order, take this line piece by piece, go on from its start
-after its end, and stop at the source's target. Slots stay short however large the
-corpus is, and a source of any size gives its target to the word.
+after its end, and stop at the source's target. A document stands in the mix at the slot
+that first takes from it. Slots stay short however large the corpus is, and a source of
+any size gives its target to the word.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def with_slot_length(targets: DataFrame) -> DataFrame:
 
 
 def _pieces(slots: DataFrame) -> DataFrame:
-    """``site_``, ``block_``, ``from_``, ``to_``: the pieces of each source's line that its slots take.
+    """``site_``, ``block_``, ``turn_``, ``slot_``, ``from_``, ``to_``: what each slot takes of its source's line.
 
     Slots are cut where the line starts over and at the ends of blocks of a slot's
     length, so a block has a few pieces for each time that the line is taken.
@@ -114,19 +115,22 @@ def _pieces(slots: DataFrame) -> DataFrame:
         .select(
             F.col("site").alias("site_"),
             "block_",
+            F.col("turn").alias("turn_"),
+            F.col("slot").alias("slot_"),
             F.greatest("from_", block).alias("from_"),
             F.least("to_", block + words).alias("to_"),
         )
     )
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``size``, ``source_size``, ``target``, ``taken`` of every document.
+#: What tells the rows of the mix apart and goes with them.
+OF_ROW = ["site", "part", "place", "doc_id", "text_hash", "size", "source_size", "target"]
 
-    ``taken`` is the number of words the mix takes from the document, repeats
-    counted: from 0 to twice its size. Null texts have no words; documents without
-    a source form one, the last. Reruns give the same mix. Repeated rows count as
-    documents of their own. An empty table gives an empty result.
+
+def _taken_by_turn(docs: DataFrame, weights: tuple[int, ...], share: float) -> DataFrame:
+    """The columns ``OF_ROW`` and ``turn``, ``slot``, ``words``: each time that a document is taken, where, how much.
+
+    A document that is not taken has one row, with a null turn.
     """
     rows = saved(
         docs.select(
@@ -140,42 +144,54 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     )
     targets = saved(source_targets(rows, weights, share), "mix_targets")
     begin, end = F.col("start"), F.col("start") + F.col("size")
-    first, last = F.floor(begin / F.col("words")), F.floor((end - 1) / F.col("words"))
+    touched = F.sequence(F.floor(begin / F.col("words")), F.floor((end - 1) / F.col("words")))
+    # documents without words are in no block; numbers below zero spread them over the tasks
+    nowhere = F.array(-1 - F.pmod("order_", F.lit(1 << 16)))
     blocks = (
         with_running_total(rows, "site", "order_", F.col("size"), "start")
         .join(with_slot_length(targets), "site")
-        .withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
+        .withColumn("block", F.explode(F.when(F.col("size") > 0, touched).otherwise(nowhere)))
     )
-    shared = F.when(F.col("to_").isNotNull(), F.greatest(F.least(end, "to_") - F.greatest(begin, "from_"), F.lit(0)))
+    shared = F.greatest(F.least(end, "to_") - F.greatest(begin, "from_"), F.lit(0))
+    same = (F.col("site") == F.col("site_")) & (F.col("block") == F.col("block_")) & (F.col("from_") < end) & (F.col("to_") > begin)
+    # slots come out of a row for each source, so Spark would take them for few and broadcast them
     return (
-        blocks.join(_pieces(schedule(targets)), (F.col("site") == F.col("site_")) & (F.col("block") == F.col("block_")), "left")
-        .groupBy("site", "part", "place", "doc_id", "text_hash", "size", "source_size", "target")
-        .agg(F.coalesce(F.sum(shared), F.lit(0)).cast("long").alias("taken"))
-        .drop("site", "part", "place")
+        blocks.join(_pieces(schedule(targets)).hint("merge"), same, "left")
+        .groupBy(*OF_ROW, F.col("turn_").alias("turn"))
+        .agg(F.min("slot_").alias("slot"), F.coalesce(F.sum(shared), F.lit(0)).cast("long").alias("words"))
     )
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as many times as the mix takes it.
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``size``, ``source_size``, ``target``, ``taken``, ``slot`` of every document.
+
+    ``taken`` is the number of words the mix takes from the document, repeats
+    counted: from 0 to twice its size. ``slot`` is its first place in the schedule, null
+    if it is not taken. Null texts have no words; documents without a source form one,
+    the last. Reruns give the same mix. Repeated rows count as documents of their own. An
+    empty table gives an empty result.
+    """
+    taken = _taken_by_turn(docs, weights, share).groupBy(*OF_ROW)
+    return taken.agg(F.sum("words").alias("taken"), F.min("slot").alias("slot")).drop("site", "part", "place")
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5) -> DataFrame:
+    """The documents of the mix in the order of the schedule, each as many times as the mix takes it.
 
-    Targets cut a few documents; such a document is kept whole if the mix takes more
-    than half of it, or half. Documents without words are in no mix.
+    So every stretch of the result has the sources in nearly their target shares.
+    Targets cut a few documents; such a document is kept whole if the mix takes half of
+    it or more. Documents without words are in no mix. Rows that repeat id and text stand
+    side by side.
     """
-    times = F.round(F.avg(F.col("taken") / F.col("size"))).cast("int")
     wanted = (
-        mix_sources(docs)
-        .where("taken > 0")
-        .groupBy("doc_id", "text_hash")
-        .agg(times.alias("times"))
-        .where("times > 0")
+        _taken_by_turn(docs, weights, share)
+        .where("turn is not null")
+        .groupBy("doc_id", "text_hash", "turn")
+        .agg(F.min("slot").alias("slot"), (2 * F.avg("words") >= F.first("size")).alias("half"))
+        .where("half")
     )
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
-    return (
-        packed(docs)
-        .join(wanted, same)
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
-        .select("row.*")
-    )
+    return packed(docs).join(wanted, same).orderBy("slot", "doc_id", "turn").select("row.*")
 
 
 def mix_report(docs: DataFrame) -> DataFrame:

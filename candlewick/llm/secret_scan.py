@@ -25,6 +25,8 @@ ASSIGN = (
 )
 KINDS = ["assign", "access", "hex", "entropy"]
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}"
+#: Characters of a string that are looked at together.
+PIECE = 256
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,29 @@ def _occurrences(part: Column, character: Column) -> Column:
 
 
 def hot_range(text: Column, bits: Column, window: int) -> Column:
-    """Start and end of the part covered by windows of at least ``bits`` entropy; start -1: none."""
+    """Start and end of the part covered by windows of at least ``bits`` entropy; start -1: none.
 
+    Spark finds a character by counting from the start of its string. So the text is cut
+    into short pieces, each with the start of the next one, and the time grows with its length.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    with_next = F.zip_with(
+        pieces,
+        F.slice(pieces, F.lit(2), F.size(pieces)),
+        lambda piece, after: F.concat(piece, F.coalesce(F.left(after, F.lit(window - 1)), F.lit(""))),
+    )
+    hot = F.filter(
+        F.transform(with_next, lambda piece, i: F.struct((i * PIECE).alias("at"), _hot_piece(piece, bits, window).alias("hot"))),
+        lambda x: x["hot"]["start"] >= 0,
+    )
+    first, last = F.get(hot, F.lit(0)), F.try_element_at(hot, F.lit(-1))
+    return F.struct(
+        F.coalesce(first["at"] + first["hot"]["start"], F.lit(-1)).alias("start"),
+        F.coalesce(last["at"] + last["hot"]["end"], F.lit(-1)).alias("end"),
+    )
+
+
+def _hot_piece(text: Column, bits: Column, window: int) -> Column:
     def step(state: Column, i: Column) -> Column:
         # i counts characters from 1; "kept" is the window without the two that change
         kept = F.substr(text, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import safe_div, ticker_from_file
 from candlewick.operators import bars as B
+from candlewick.operators import prints
 from candlewick.operators.features import CORE_FEATURES, core_features, latest_features
-from candlewick.plans.common import daily_bars
+from candlewick.plans.common import daily_bars, materialize
 from candlewick.session import read_table, run_folder
 from candlewick.sources import trades as T
 from candlewick.sources import vendor as V
@@ -189,3 +190,11 @@ SELECT * FROM (
   FROM file_bars) r
 WHERE ticker = 'QVX'
 """
+
+
+def bad_trade_prints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trades with impossible prices; the others are written to ``out_dir/trades``, once each."""
+    judged = materialize(prints.judge_prints(read_table(spark, tables_dir, "trades")))
+    good = judged.where("reason is null").select(*T.TRADE_COLUMNS)
+    good.write.parquet(f"{out_dir or run_folder(spark, 'trade_prints')}/trades")
+    return judged.where("reason is not null").select("trade_id", "ticker", "ts", "price", "typical_price", "reason")

@@ -1,243 +1,128 @@
-"""Keeping the bars table and the feature table current as load batches arrive.
-
-A load batch is the bar-file rows loaded on one calendar day. Merging a batch
-keeps, per ``(ticker, date)``, the version with the latest load time (the
-larger close on a tie). That merge is associative, commutative and
-idempotent, so applying a batch twice changes nothing. Each batch is one
-commit: it rewrites the ticker buckets it touches, and a record then names its
-batches and the current folder of every bucket. A restart reads the last
-commit and applies only the batches not yet recorded. A table that is far
-behind can catch up faster with several batches a commit
-(``batches_per_commit``); it is then current after each commit only.
-
-The feature table is refreshed after each commit for the buckets the commit
-touched only: every feature of a ticker depends on that ticker's bars alone,
-so rebuilding those buckets and keeping the others equals a full rebuild.
+"""Keeping the bars table and the feature table current as bar rows are loaded.
+
+Both are logs of plain Parquet rows. A run appends what changed since the last one, and
+reading a table picks the latest version of each ``(ticker, date)``. Merging a row twice
+changes nothing, so a run may always start again from the day of the last merged load:
+that day can still be going on. Each run writes to a folder of its own, and one row in the
+table ``runs`` then makes it count. A run that stops before that leaves files that no one
+reads, and the next run does its work again.
+
+All features of a bar follow from that and earlier bars of its ticker. A refresh therefore
+computes the tickers that have new rows, and appends their features from the first changed
+date on.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import ntz_literal
-from candlewick.operators.bars import BAR_COLUMNS, keep_current, prepare_bar_rows, rejected_rows
-from candlewick.operators.features import enhanced_features
+from candlewick.operators.bars import BAR_COLUMNS, keep_current, prepare_bar_rows, priced_bars, rejected_rows
+from candlewick.operators.features import ENHANCED_FEATURES, enhanced_features
+from candlewick.plans.common import materialize
 from candlewick.session import path_exists, read_table, run_folder
 
-BAR_VALUES = ["open", "high", "low", "close", "volume", "adj_close", "loaded_at"]
+LOADS = (
+    "ticker string, date timestamp_ntz, open double, high double, low double, close double, volume double, "
+    "adj_close double, loaded_at timestamp_ntz, source_file string, date_text string"
+)
+FEATURES = "ticker string, date timestamp_ntz, " + ", ".join(f"{f} double" for f in ENHANCED_FEATURES)
+RUNS = "log string, run string, number int, last_load timestamp_ntz"
 
 
-class CommitLog:
-    """Versions of a table in ``root/v<k>`` with JSON commit records in ``root/_commits``.
+def finished_runs(spark: SparkSession, state_dir: str, log: str) -> DataFrame:
+    """``run``, ``number`` (from 1) and ``last_load`` of the runs that count, one row each."""
+    folder = f"{state_dir}/runs"
+    runs = spark.read.schema(RUNS).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], RUNS)
+    return runs.where(F.col("log") == log).drop("log")
 
-    A version counts only once its commit record exists, and a record is
-    written (to a hidden name, then renamed) only after its data folder is
-    complete; a stop between the two leaves an uncommitted folder that the
-    next run ignores (it writes that version to a new folder). Files go through the Hadoop file system of
-    the path, so the log works on any shared storage Spark can write.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
-        self.commits = f"{self.root}/_commits"
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.commits).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._fs.mkdirs(self._Path(self.commits))
-
-    def records(self) -> list[dict]:
-        out = []
-        for status in self._fs.listStatus(self._Path(self.commits)):
-            name = status.getPath().getName()
-            if name.endswith(".json") and not name.startswith("."):
-                stream = self._fs.open(status.getPath())
-                try:
-                    data = bytes(stream.readAllBytes())
-                finally:
-                    stream.close()
-                out.append(json.loads(data.decode("utf-8")))
-        return sorted(out, key=lambda r: r["version"])
-
-    def latest(self) -> dict | None:
-        recs = self.records()
-        return recs[-1] if recs else None
-
-    def applied(self) -> set[str]:
-        return {b for r in self.records() for b in r["batches"]}
-
-    def new_path(self, version: int) -> str:
-        """A fresh folder for a version; a folder left by a stopped run is never reused."""
-        return f"{self.root}/v{version:06d}-{uuid.uuid4().hex}"
-
-    def commit(self, version: int, path: str, batches: list[str], extra: dict | None = None) -> None:
-        record = {"version": version, "path": path, "batches": batches, **(extra or {})}
-        tmp = self._Path(f"{self.commits}/.{version:06d}.json.tmp")
-        final = self._Path(f"{self.commits}/{version:06d}.json")
-        stream = self._fs.create(tmp, True)
-        try:
-            stream.write(bytearray(json.dumps(record).encode("utf-8")))
-        finally:
-            stream.close()
-        self._fs.delete(final, False)
-        self._fs.rename(tmp, final)
-
-
-def load_batches(file_bars: DataFrame) -> DataFrame:
-    """Raw rows tagged with their load batch (calendar day of ``loaded_at`` as text, empty without one)."""
-    day = F.date_format(F.col("loaded_at").cast("date"), "yyyy-MM-dd")
-    return file_bars.withColumn("batch", F.coalesce(day, F.lit("")))
-
-
-def rows_of(raw: DataFrame, batches: list[str]) -> DataFrame:
-    """The rows of some batches, in order; the range of load times reaches the Parquet scan."""
-    days = [dt.datetime.fromisoformat(b) for b in batches if b]
-    within = F.lit(False)
-    if days:
-        end = days[-1] + dt.timedelta(days=1)
-        within = (F.col("loaded_at") >= ntz_literal(days[0])) & (F.col("loaded_at") < ntz_literal(end))
-    if "" in batches:
-        within = within | F.col("loaded_at").isNull()
-    return raw.where(within & F.col("batch").isin(batches))
-
-
-def batch_ids(rows: DataFrame) -> list[str]:
-    """All load batches in order (one small row per load day reaches the driver)."""
-    return [r["batch"] for r in rows.select("batch").distinct().orderBy("batch").collect()]
-
-
-def bucket_of(ticker: str = "ticker", buckets: int = 64):
-    """Storage bucket of a ticker: a stable hash, so a ticker's bars always share one bucket."""
-    return F.pmod(F.xxhash64(F.col(ticker)), F.lit(buckets)).cast("int")
-
-
-def merge_into(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Current bars merged with prepared incoming rows: newest load wins, larger close on a tie."""
-    rows = incoming if current is None else current.unionByName(incoming)
-    return keep_current(rows, ["ticker", "date"], "loaded_at", BAR_VALUES).select(*BAR_COLUMNS)
-
-
-def read_buckets(spark: SparkSession, paths: dict) -> DataFrame | None:
-    """The table made of the given bucket folders (None when there are none)."""
-    if not paths:
-        return None
-    return spark.read.parquet(*sorted(paths.values())).select(*BAR_COLUMNS)
-
-
-def upsert_bar_batches(
-    spark: SparkSession,
-    tables_dir: str,
-    state_dir: str,
-    batches_per_commit: int = 1,
-    stop_after_commits: int | None = None,
-    on_commit=None,
-    buckets: int = 64,
-) -> DataFrame:
-    """Apply every pending load batch to the bars table kept under ``state_dir``; return the table.
-
-    The table is stored in ``buckets`` hash buckets of the ticker. A commit
-    rewrites only the buckets its batches touch and points the commit record
-    at the new folders; untouched buckets keep their folders, so the cost of
-    a commit follows the size of its batches, not of the table. Rows with
-    unparsable dates go to ``state_dir/quarantine``, one folder per commit.
-    ``stop_after_commits`` ends the run early, as a stop would; calling again
-    resumes. ``on_commit(version, batches, bucket_paths, touched)`` is called
-    after each commit with every bucket's folder and the buckets the batches
-    touched (the feature refresh uses it).
+def read_log(spark: SparkSession, state_dir: str, log: str, schema: str, after: int = 0) -> DataFrame:
+    """The rows of the finished runs after a given one, each with the ``number`` of its run."""
+    folder = f"{state_dir}/{log}"
+    runs = finished_runs(spark, state_dir, log).where(F.col("number") > after).select("run", "number")
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], f"{schema}, number int")
+    return spark.read.schema(f"{schema}, run string").parquet(folder).join(runs, "run").drop("run")
+
+
+def append_run(rows: DataFrame, state_dir: str, log: str, number: int, last_load: dt.datetime | None) -> None:
+    """Write the rows of a run to a new folder, then the one row that makes it count."""
+    run = uuid.uuid4().hex
+    rows.write.parquet(f"{state_dir}/{log}/run={run}")
+    done = rows.sparkSession.createDataFrame([(log, run, number, last_load)], RUNS)
+    done.coalesce(1).write.mode("append").parquet(f"{state_dir}/runs")
+
+
+def merge_loads(spark: SparkSession, tables_dir: str, state_dir: str, until: dt.date | None = None) -> None:
+    """Append the bar rows that have come since the last run, those of its last load day included.
+
+    ``until`` leaves out what was loaded after that day. Rows without a load time are
+    compared with the log in every run. Without new rows there is no run.
     """
-    log = CommitLog(spark, f"{state_dir}/bars")
-    raw = load_batches(read_table(spark, tables_dir, "file_bars"))
-    done = log.applied()
-    pending = [b for b in batch_ids(raw) if b not in done]
-    last = log.latest()
-    paths = dict(last["buckets"]) if last else {}
-    version = last["version"] if last else 0
-    commits = 0
-    for start in range(0, len(pending), batches_per_commit):
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        group = pending[start:start + batches_per_commit]
-        rows = prepare_bar_rows(rows_of(raw, group))
-        version += 1
-        rejected_rows(rows).write.parquet(f"{state_dir}/quarantine/v{version:06d}-{uuid.uuid4().hex}")
-        accepted = rows.where(F.col("date").isNotNull()).select(*BAR_COLUMNS).withColumn("bucket", bucket_of(buckets=buckets))
-        touched = sorted(r["bucket"] for r in accepted.select("bucket").distinct().collect())
-        old = read_buckets(spark, {b: paths[str(b)] for b in touched if str(b) in paths})
-        merged = merge_into(old, accepted.drop("bucket")).withColumn("bucket", bucket_of(buckets=buckets))
-        root = log.new_path(version)
-        merged.repartition("bucket").sortWithinPartitions("ticker", "date").write.partitionBy("bucket").parquet(root)
-        for b in touched:
-            paths[str(b)] = f"{root}/bucket={b}"
-        log.commit(version, root, group, {"buckets": dict(paths)})
-        if on_commit is not None:
-            on_commit(version, group, dict(paths), touched)
-        commits += 1
-    current = read_buckets(spark, paths)
-    if current is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(BAR_COLUMNS, (
-            "string", "timestamp_ntz", "double", "double", "double", "double", "double", "double", "timestamp_ntz"))))
-    return current
-
-
-def upsert_bar_corrections(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                           batches_per_commit: int = 1) -> DataFrame:
-    """Merge all load batches into a keyed bars table, restartably; returns the final table."""
+    last, number = finished_runs(spark, state_dir, "loads").agg(F.max("last_load"), F.max("number")).first()
+    time = F.col("loaded_at")
+    raw = read_table(spark, tables_dir, "file_bars")
+    known = read_log(spark, state_dir, "loads", LOADS).drop("number")
+    if until is not None:
+        raw = raw.where(time.isNull() | (time < ntz_literal(dt.datetime.combine(until, dt.time()) + dt.timedelta(days=1))))
+    if last is not None:
+        recent = time.isNull() | (time >= ntz_literal(dt.datetime.combine(last.date(), dt.time())))
+        raw, known = raw.where(recent), known.where(recent)
+    fresh = materialize(prepare_bar_rows(raw).subtract(known))
+    n, newest = fresh.agg(F.count("*"), F.max("loaded_at")).first()
+    if n:
+        append_run(fresh, state_dir, "loads", (number or 0) + 1, max(filter(None, (last, newest)), default=None))
+
+
+def current_bars(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The latest load of every bar; of equally late ones, that with the larger close."""
+    dated = read_log(spark, state_dir, "loads", LOADS).where(F.col("date").isNotNull())
+    return keep_current(dated, ["ticker", "date"], "loaded_at", list(BAR_COLUMNS[2:])).select(*BAR_COLUMNS)
+
+
+def quarantined_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Loaded rows whose date is none."""
+    return rejected_rows(read_log(spark, state_dir, "loads", LOADS))
+
+
+def upsert_bar_corrections(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, until: dt.date | None = None
+) -> DataFrame:
+    """Merge what has been loaded since the last run into the bars kept in ``state_dir``; returns the table."""
     state_dir = state_dir or run_folder(spark, "bars_upsert")
-    return upsert_bar_batches(spark, tables_dir, state_dir, batches_per_commit)
+    merge_loads(spark, tables_dir, state_dir, until)
+    return current_bars(spark, state_dir)
+
+
+def current_features(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The latest features of every bar that has a close now."""
+    latest = F.max(F.struct("number", *ENHANCED_FEATURES)).alias("latest")
+    rows = read_log(spark, state_dir, "features", FEATURES).groupBy("ticker", "date").agg(latest)
+    priced = priced_bars(current_bars(spark, state_dir)).select("ticker", "date")
+    return rows.join(priced, ["ticker", "date"], "left_semi").select("ticker", "date", *[f"latest.{f}" for f in ENHANCED_FEATURES])
 
 
 def refresh_feature_table(
-    spark: SparkSession,
-    tables_dir: str,
-    state_dir: str | None = None,
-    batches_per_commit: int = 1,
-    stop_after_commits: int | None = None,
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, until: dt.date | None = None
 ) -> DataFrame:
-    """Keep an enhanced-feature table equal to a full rebuild as bar batches are merged.
+    """Merge new loads, then bring the features of the bars they change up to date; returns the feature table.
 
-    The feature table uses the same ticker buckets as the bars table. After
-    each bars commit, the features of the touched buckets are rebuilt from
-    those buckets' whole merged history; a ticker's features depend on its
-    own bars only, so the untouched buckets' features stay valid and keep
-    their folders. Returns the final table.
+    After every run the table equals one built anew from all bars merged so far.
     """
     state_dir = state_dir or run_folder(spark, "feature_refresh")
-    features = CommitLog(spark, f"{state_dir}/features")
-
-    def refresh(version, batches, bar_paths, touched):
-        last = features.latest()
-        if last and last["version"] >= version:
-            return
-        paths = dict(last["buckets"]) if last else {}
-        if last is None or touched is None:
-            touched = sorted(int(b) for b in bar_paths)
-        root = features.new_path(version)
-        bars = read_buckets(spark, {b: bar_paths[str(b)] for b in touched if str(b) in bar_paths})
-        if bars is not None:
-            priced = bars.where(F.col("close").isNotNull()).select(
-                "ticker", "date", "open", "high", "low", "close", "volume")
-            table = enhanced_features(priced).withColumn("bucket", bucket_of())
-            table.write.partitionBy("bucket").parquet(root)
-        for b in touched:
-            folder = f"{root}/bucket={b}"
-            if path_exists(spark, folder):
-                paths[str(b)] = folder
-            else:
-                paths.pop(str(b), None)
-        features.commit(version, root, batches, {"buckets": paths})
-
-    bars_log = CommitLog(spark, f"{state_dir}/bars")
-    last_bars = bars_log.latest()
-    last_features = features.latest()
-    if last_bars and (not last_features or last_features["version"] < last_bars["version"]):
-        # A stop fell between a bars commit and its feature refresh: rebuild that version in full.
-        refresh(last_bars["version"], last_bars["batches"], last_bars["buckets"], None)
-    upsert_bar_batches(spark, tables_dir, state_dir, batches_per_commit, stop_after_commits, on_commit=refresh)
-    last = features.latest()
-    if not last or not last["buckets"]:
-        return None
-    return spark.read.parquet(*sorted(last["buckets"].values()))
+    merge_loads(spark, tables_dir, state_dir, until)
+    done = finished_runs(spark, state_dir, "features").agg(F.max("number")).first()[0] or 0
+    merged = finished_runs(spark, state_dir, "loads").agg(F.max("number")).first()[0] or 0
+    if merged > done:
+        new_rows = read_log(spark, state_dir, "loads", LOADS, after=done).where(F.col("date").isNotNull())
+        changed = materialize(new_rows.groupBy("ticker").agg(F.min("date").alias("since")))
+        bars = priced_bars(current_bars(spark, state_dir)).join(changed, "ticker", "left_semi")
+        features = enhanced_features(bars.select("ticker", "date", "open", "high", "low", "close", "volume"))
+        later = features.join(changed, "ticker").where(F.col("date") >= F.col("since"))
+        append_run(later.select("ticker", "date", *ENHANCED_FEATURES), state_dir, "features", merged, None)
+    return current_features(spark, state_dir)

@@ -17,13 +17,14 @@ TRADE_COLUMNS = ("trade_id", "ticker", "ts", "price", "size", "received_at")
 
 
 def bar_start(ts: str | Column, interval: str) -> Column:
-    """Start of the hour or day holding ``ts``, as ``timestamp_ntz``, independent of the session zone."""
+    """Start of the minute, hour or day holding ``ts``, as ``timestamp_ntz``, independent of the session zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    if interval == "1h":
-        return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    if interval in ("1m", "1h"):
+        minute = F.minute(t) if interval == "1m" else F.lit(0)
+        return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), minute, F.lit(0))
     if interval == "1d":
         return t.cast("date").cast("timestamp_ntz")
-    raise ValueError(f"unsupported bar interval {interval!r}; expected '1h' or '1d'")
+    raise ValueError(f"unsupported bar interval {interval!r}; expected '1m', '1h' or '1d'")
 
 
 def bars_from_trades(trades: DataFrame, interval: str = "1h") -> DataFrame:

@@ -149,8 +149,16 @@ def test_mix_meets_its_targets(spark, careless, empty):
     want = targets(sizes, dict(zip(["Z", "a", "b", "ä", None], [3, 1, 2, 3, 1])))
     for s in want:
         assert target[s] == pytest.approx(want[s]) and taken[s] == pytest.approx(want[s], rel=0.01)
-    copies = Counter(r.doc_id for r in mixing.mixed_documents(docs).collect())
+    mixed = [r.doc_id for r in mixing.mixed_documents(docs).collect()]
+    copies = Counter(mixed)
     assert all(abs(copies[r.doc_id] - r.taken / r["size"]) <= 0.5 for r in got)
+    # every tenth of the mix has the sources in their shares, by words
+    words = {r.doc_id: r["size"] for r in got}
+    for part in np.array_split(mixed, 10):
+        of = Counter()
+        for i in part.tolist():
+            of[source[i]] += words[i]
+        assert all(abs(of[s] / of.total() - want[s] / sum(want.values())) < 0.06 for s in want)
     assert mixing.mix_sources(careless).count() == careless.count()
     assert mixing.mixed_documents(careless).count() > 0
     assert mixing.mix_sources(empty).count() == 0 == mixing.mixed_documents(empty).count()
@@ -177,6 +185,14 @@ def test_slots_stay_short_in_large_mixes(spark):
     assert sorted(map(tuple, slots)) == [("sa", 781250, 781249, 512), ("sb", 4, 3, 512)]
 
 
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(spark):
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.lit("s").alias("source"))
+    plan = mixing.mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    for joined in plan.split("BroadcastExchange")[1:]:
+        assert "Generate" not in joined.split("Join")[0]
+
+
 def test_the_schedule_spreads_every_source_evenly(spark):
     parts = spark.createDataFrame([("sa", 1000, 700.0), ("sb", 900, 200.0), ("sc", 90, 124.0)], "site string, source_size long, target double")
     slots = [r.site for r in mixing.schedule(parts).orderBy("slot").collect()]

@@ -30,6 +30,7 @@ def rows_of(df_rows, cols):
 
 
 from candlewick.operators import metrics as met
+from candlewick.operators import prints
 from candlewick.plans import requests as rq
 from candlewick.plans import training_tables as tt
 from candlewick.sources import vendor as vd
@@ -50,6 +51,7 @@ CASES = [
     ("ticker_counts", bt.ticker_counts_table, b.TICKER_COUNTS_SQL),
     ("close_series", bt.close_series_table, b.CLOSE_SERIES_SQL),
     ("null_non_finite", bt.null_non_finite_table, b.NULL_NON_FINITE_SQL),
+    ("bad_trade_prints", bt.bad_trade_prints, prints.BAD_TRADE_PRINTS_SQL),
 ]
 
 
