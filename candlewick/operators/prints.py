@@ -8,7 +8,7 @@ trades on either side that its own trades look at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import finite
@@ -34,6 +34,10 @@ def with_place(trades: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(values: str, rank: Column) -> Column:
+    return F.get(values, F.floor(rank).cast("int"))
+
+
 def judge_prints(trades: DataFrame, around: int = 10, factor: float = 6.0, block: int = BLOCK) -> DataFrame:
     """Each trade once with ``typical_price`` and ``reason``, which is null for a good price.
 
@@ -46,13 +50,15 @@ def judge_prints(trades: DataFrame, around: int = 10, factor: float = 6.0, block
     nothing = unique.where(~real).withColumns({"typical_price": F.lit(None).cast("double"), "reason": F.lit("no price")})
     at = F.col("place")
     blocks = F.sequence(F.floor(F.greatest(at - around, F.lit(0)) / block), F.floor((at + around) / block))
+    size = F.size("_prices")
     near = Window.partitionBy("ticker", "_block").orderBy("place").rowsBetween(-around, around)
     judged = (
         with_place(unique.where(real))
         .withColumn("_block", F.explode(blocks))
-        .withColumn("typical_price", F.median("price").over(near))
+        .withColumn("_prices", F.sort_array(F.collect_list("price").over(near)))
+        .withColumn("typical_price", (_ranked("_prices", (size - 1) / 2) + _ranked("_prices", size / 2)) / 2)
         .where(F.col("_block") == F.floor(at / block))
-        .drop("_block", "place")
+        .drop("_block", "_prices", "place")
     )
     price, typical = F.col("price"), F.col("typical_price")
     reason = F.when(price > factor * typical, "too high").when(factor * price < typical, "too low")

@@ -17,7 +17,7 @@ from candlewick.plans import model_checks
 def test_prints_are_judged_alike_in_blocks_of_any_size(spark):
     draw = random.Random(6)
     start = dt.datetime(2024, 12, 30, 9, 30)
-    rows = [(i, "AB"[i % 7 == 0], start + dt.timedelta(seconds=draw.randrange(900)), 100 * draw.choice([1, 1, 1, 0.1, 10, 1.02])) for i in range(600)]
+    rows = [(i, "AB"[i % 7 == 0], start + dt.timedelta(seconds=draw.randrange(900)), 100.0 * draw.choice([1, 1, 1, 0.1, 10, 1.02])) for i in range(600)]
     rows += [(1000 + i, "A", start, p) for i, p in enumerate([0.0, -1.0, float("nan"), float("inf"), None])] + rows[:50]
     want = {r[0]: "no price" for r in rows if r[0] >= 1000}
     for ticker in "AB":
