@@ -14,6 +14,7 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -155,12 +156,20 @@ def score(model: PipelineModel, rows: DataFrame, keys: Sequence[str] = ("ticker"
     )
 
 
-def evaluate(scored: DataFrame) -> dict:
-    """Accuracy, precision, recall, F1 and ROC AUC of scored rows, as numbers on the driver."""
+def gives_probabilities(model: PipelineModel) -> bool:
+    """Whether the learner of a fitted pipeline predicts probabilities, and not only classes."""
+    return model.stages[-1].hasParam("probabilityCol")
+
+
+def evaluate(scored: DataFrame, ranked: bool = True) -> dict:
+    """Accuracy, precision, recall, F1 and ROC AUC of scored rows, as numbers on the driver.
+
+    Without probabilities (``ranked`` is False) rows can't be ranked, and the AUC is 0.5.
+    """
     scored = scored.select("target", "prediction", "prob_up").persist()
     try:
         m = binary_metrics(scored).first()
-        auc = roc_auc(scored).first()["roc_auc"]
+        auc = roc_auc(scored).first()["roc_auc"] if ranked else 0.5
     finally:
         scored.unpersist()
     return {
@@ -196,7 +205,8 @@ def cross_validate(folds: Sequence[Fold], spec: LearnerSpec, parallelism: int =
     (``parallelism``); each fit is still a distributed job.
     """
     def run(fold: Fold) -> dict:
-        m = evaluate(score(fit_prepared(fold.train, spec), fold.validate))
+        model = fit_prepared(fold.train, spec)
+        m = evaluate(score(model, fold.validate), gives_probabilities(model))
         return {
             "fold": fold.number, "train_rows": int(fold.train.total_weight), "validate_rows": m["n"],
             "accuracy": m["accuracy"], "f1": m["f1"], "roc_auc": m["roc_auc"],
@@ -284,6 +294,44 @@ def tune_boosted(
         return list(pool.map(run, draw_trials(trials, seed)))
 
 
+def halving_search(
+    train: DataFrame,
+    draws: Sequence[dict],
+    k: int = 3,
+    first_trees: int = 5,
+    finalists: int = 2,
+    features: Sequence[str] = ENHANCED_FEATURES,
+    parallelism: int = 8,
+) -> list[dict]:
+    """Find good settings among ``draws`` without fitting all of them in full.
+
+    All trials start with ``first_trees`` trees on the first fold. The half with the
+    higher F1 goes on with twice the trees, and so on until ``finalists`` are left. Only
+    these get all of their trees and a score from all ``k`` folds, ``cv_f1``. Every trial
+    comes back, with ``tried_trees`` and ``tried_f1`` of its last round on the first fold
+    (none if there was no round); ``cv_f1`` is None for those that went out.
+    """
+    folds = prepare_folds(train, k, features)
+    results = [{**draw, "tried_trees": None, "tried_f1": None, "cv_f1": None} for draw in draws]
+
+    def attempt(trial: dict, trees: int) -> None:
+        trees = min(trees, trial["trees"])
+        model = fit_prepared(folds[0].train, trial_spec({**trial, "trees": trees}))
+        trial.update(tried_trees=trees, tried_f1=binary_metrics(score(model, folds[0].validate)).first()["f1"])
+
+    def finish(trial: dict) -> None:
+        trial["cv_f1"] = mean_scores(cross_validate(folds, trial_spec(trial), k))["f1"]
+
+    left, trees = results, first_trees
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        while len(left) > finalists:
+            list(pool.map(attempt, left, repeat(trees)))
+            left = sorted(left, key=lambda t: (-t["tried_f1"], t["trial"]))[: max(finalists, len(left) // 2)]
+            trees *= 2
+        list(pool.map(finish, left))
+    return results
+
+
 def best_trial(results: list[dict]) -> dict:
     """Highest ``cv_f1``, the earliest trial on ties."""
     return max(results, key=lambda r: ((r["cv_f1"] if r["cv_f1"] is not None else -1.0), -r["trial"]))

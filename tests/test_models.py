@@ -53,10 +53,41 @@ def test_search_draws_repeat_and_stay_in_their_ranges():
     assert mdl.best_trial([{"trial": 1, "cv_f1": 0.5}, {"trial": 2, "cv_f1": 0.5}])["trial"] == 1
 
 
+def test_halving_keeps_the_setting_that_learns(rows):
+    def draw(trial, min_gain):
+        return {"trial": trial, "trees": 4, "depth": 1, "learning_rate": 0.3, "row_fraction": 1.0,
+                "feature_fraction": 1.0, "min_child_weight": 1, "min_gain": min_gain}
+
+    # no split gains as much as 100, so all but the third trial predict the same class for every row
+    draws = [draw(t, 0.0 if t == 3 else 100 / mdl.GAIN_SCALE) for t in range(1, 6)]
+    results = mdl.halving_search(rows[0], draws, k=2, first_trees=1, finalists=1)
+    assert [r["trial"] for r in results] == [1, 2, 3, 4, 5]
+    assert mdl.best_trial(results)["trial"] == 3
+    assert [r["cv_f1"] is not None for r in results] == [False, False, True, False, False]
+    assert sorted(r["tried_trees"] for r in results) == [1, 1, 1, 2, 2]
+
+
+def test_stopped_comparison_fits_only_what_is_missing(rows, tmp_path, monkeypatch):
+    fitted = []
+    fit = mdl.fit_prepared
+    monkeypatch.setattr(mdl, "fit_prepared", lambda train, spec: fitted.append(spec.name) or fit(train, spec))
+    good = [stump("first"), stump("second", trees=2)]
+    with pytest.raises(ValueError):
+        modeling.compare_models(*rows, [*good, mdl.LearnerSpec("third", "unknown")], trials=0, k=2, keep_dir=str(tmp_path))
+    fitted.clear()
+    again = [*good, stump("third")]
+    board, models = modeling.compare_models(*rows, again, trials=0, k=2, keep_dir=str(tmp_path))
+    assert set(fitted) == {"third"}
+    whole, _ = modeling.compare_models(*rows, again, trials=0, k=2)
+    assert board == whole
+    assert mdl.evaluate(mdl.score(models["first"], rows[1])) == board[0]["test"]
+
+
 def test_any_classifier_and_one_without_probabilities(rows):
     train, test = rows
     model = mdl.fit_model(train, mdl.LearnerSpec("svc", estimator=LinearSVC(maxIter=20)))
-    assert mdl.evaluate(mdl.score(model, test))["accuracy"] > 0.9
+    scores = mdl.evaluate(mdl.score(model, test), mdl.gives_probabilities(model))
+    assert scores["accuracy"] > 0.9 and scores["roc_auc"] == 0.5
     out = model.transform(test)
     for r in out.withColumns(mdl.up_columns(out)).collect():
         decision = r["rawPrediction"][1]
