@@ -220,16 +220,15 @@ def add_obv_change(df: DataFrame, period: int = 10, key=KEY, time=TIME) -> DataF
 def add_direction_label(df: DataFrame, horizon: int = 1, key=KEY, time=TIME, tail: str = "zero") -> DataFrame:
     """``target`` = 1 if ``close[i+h] / close[i] - 1 > 0`` else 0.
 
-    Ties give 0. A zero close gives 1 exactly when the later close is positive.
+    Ties give 0, and so does an infinite close. A zero close gives 1 exactly when the
+    later close is positive.
     The last ``h`` rows have no future: they get 0 (``tail="zero"``) or NULL
     (``tail="null"``).
     """
     w = series_window(key, time)
     df = df.withColumn("_future", F.lead("close", horizon).over(w))
     future = F.col("_future")
-    up = F.when(F.col("close") == 0, future > 0).otherwise(
-        (F.try_divide(future, F.col("close")) - F.lit(1.0)) > 0
-    )
+    up = F.when(F.col("close") == 0, future > 0).otherwise(ratio_minus_one(future, "close") > 0)
     label = F.coalesce(up, F.lit(False)).cast("int")
     if tail == "null":
         label = F.when(future.isNotNull(), label)
@@ -289,7 +288,7 @@ def add_window_features(df: DataFrame, key=KEY, time=TIME, horizon: int | None =
         level2["range_pct"] = safe_div(high - low, "close")
     if horizon is not None:
         future = F.col("_future")
-        up = F.when(close == 0, future > 0).otherwise((F.try_divide(future, close) - F.lit(1.0)) > 0)
+        up = F.when(close == 0, future > 0).otherwise(ratio_minus_one(future, close) > 0)
         level2["target"] = F.coalesce(up, F.lit(False)).cast("int")
     df = df.select(*base, *[e.alias(k) for k, e in level2.items()])
 

@@ -66,6 +66,14 @@ def test_returns_over_zero_close(spark):
     assert got == [None, 1.0, -1.0, None, None]
 
 
+def test_infinite_close_is_no_rise(spark):
+    closes = [1.0, math.inf, 2.0, 0.0, 3.0]
+    bars = spark.createDataFrame([("T", day(i), c, c, c, c, 1.0) for i, c in enumerate(closes)], BAR_SCHEMA)
+    alone = bars.transform(ind.add_direction_label).orderBy("date").collect()
+    together = ind.add_window_features(bars, horizon=1).orderBy("date").collect()
+    assert [r["target"] for r in alone] == [r["target"] for r in together] == [0, 0, 0, 1, 0]
+
+
 def test_ranges_and_no_infinity(spark, sf01):
     from candlewick.plans.feature_tables import enhanced_features_table
 
