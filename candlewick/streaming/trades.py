@@ -19,7 +19,7 @@ BAR_SCHEMA = (
     "volume double, trade_count bigint"
 )
 
-# How long after a delivery its copies can still arrive, and how late a trade can be.
+# How long after a delivery its copies can still arrive, and how late a trade can be, unless the caller knows better.
 REDELIVERY_DELAY = "2 hours"
 LATE_TRADE_DELAY = "4 days"
 
@@ -34,7 +34,7 @@ def trade_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
     )
 
 
-def unique_trade_stream(trades: DataFrame) -> DataFrame:
+def unique_trade_stream(trades: DataFrame, redelivery_delay: str = REDELIVERY_DELAY) -> DataFrame:
     """Each ``trade_id`` once: state keeps seen ids until the redelivery window has passed.
 
     Watermarks need a session-zone ``timestamp``; the wall-clock
@@ -42,15 +42,20 @@ def unique_trade_stream(trades: DataFrame) -> DataFrame:
     """
     return (
         trades.withColumn("_received", F.col("received_at").cast("timestamp"))
-        .withWatermark("_received", REDELIVERY_DELAY)
+        .withWatermark("_received", redelivery_delay)
         .dropDuplicatesWithinWatermark(["trade_id"])
     )
 
 
 def stream_trade_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1, every: str | None = None) -> DataFrame:
-    """Append each trade once to ``out_dir/trades``; returns that table after the feed is consumed."""
-    unique = unique_trade_stream(trade_stream(spark, landing_dir, files_per_batch)).select(*TRADE_COLUMNS)
+                       files_per_batch: int = 1, every: str | None = None,
+                       redelivery_delay: str = REDELIVERY_DELAY) -> DataFrame:
+    """Append each trade once to ``out_dir/trades``; returns that table after the feed is consumed.
+
+    A copy that arrives more than ``redelivery_delay`` after the first delivery may pass again.
+    """
+    feed = trade_stream(spark, landing_dir, files_per_batch)
+    unique = unique_trade_stream(feed, redelivery_delay).select(*TRADE_COLUMNS)
     writer = (
         unique.writeStream.outputMode("append")
         .format("parquet")
@@ -62,23 +67,24 @@ def stream_trade_dedup(spark: SparkSession, landing_dir: str, out_dir: str, chec
 
 
 def stream_trade_bars(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1, every: str | None = None) -> DataFrame:
+                      files_per_batch: int = 1, every: str | None = None,
+                      late_trade_delay: str = LATE_TRADE_DELAY) -> DataFrame:
     """Hourly bars kept current from the feed; late trades update their own hour.
 
     Trades are de-duplicated first, then aggregated per ``(ticker, hour)``;
     the state of both steps is kept until trades for that hour can no longer
-    arrive.
+    arrive. Trades whose hour is more than ``late_trade_delay`` behind the feed are left out.
     Changed bars of each micro-batch go to ``out_dir/bar_updates``; the
     returned table is the latest version of every bar.
     """
     order = F.struct(F.col("ts"), F.col("trade_id"))
     # One watermark serves both stateful steps: a trade's copies and late
-    # arrivals all come before its hour is LATE_TRADE_DELAY behind the feed.
+    # arrivals all come before its hour is late_trade_delay behind the feed.
     unique = (
         trade_stream(spark, landing_dir, files_per_batch)
         .withColumn("date", bar_start("ts", "1h"))
         .withColumn("_hour", F.col("date").cast("timestamp"))
-        .withWatermark("_hour", LATE_TRADE_DELAY)
+        .withWatermark("_hour", late_trade_delay)
         .dropDuplicatesWithinWatermark(["trade_id"])
     )
     bars = (
