@@ -10,6 +10,7 @@ from candlewick.operators import features as feat
 from candlewick.operators.recurrences import RecurrencePeriods, add_recurrences
 from candlewick.plans import feature_tables as ft
 from candlewick.plans import training_tables as tt
+from candlewick.plans.common import train_test
 from candlewick.session import run_folder
 
 
@@ -62,6 +63,12 @@ def test_only_tickers_with_enough_rows_train(spark, tables):
     assert ds.min_history(spark.createDataFrame([("a",), ("b",), ("b",)], "ticker string"), 2).count() == 2
 
 
+def test_reading_training_rows_again_joins_and_shuffles_nothing(spark, tables):
+    for rows, n in zip(train_test(spark, tables), (40, 11)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == n and "Join" not in plan and "Exchange" not in plan
+
+
 def test_known_features_agree_with_the_separate_tables(spark, tables):
     known = {(r["ticker"], r["date"]): r for r in ft.known_features_table(spark, tables).collect()}
     for table, names in ((ft.core_features_table, feat.CORE_FEATURES), (ft.enhanced_features_table, feat.ENHANCED_FEATURES)):
