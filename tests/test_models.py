@@ -83,6 +83,16 @@ def test_stopped_comparison_fits_only_what_is_missing(rows, tmp_path, monkeypatc
     assert mdl.evaluate(mdl.score(models["first"], rows[1])) == board[0]["test"]
 
 
+def test_fit_takes_no_more_partitions_than_the_cores_need(spark, rows, monkeypatch):
+    taken = []
+    fit = mdl.Pipeline.fit
+    monkeypatch.setattr(mdl.Pipeline, "fit", lambda self, df: taken.append(df.rdd.getNumPartitions()) or fit(self, df))
+    cores = spark.sparkContext.defaultParallelism
+    mdl.fit_model(rows[0].repartition(5 * cores), stump("stump"))
+    mdl.fit_model(rows[0], stump("stump"))
+    assert taken == [2 * cores, 1]
+
+
 def test_any_classifier_and_one_without_probabilities(rows):
     train, test = rows
     model = mdl.fit_model(train, mdl.LearnerSpec("svc", estimator=LinearSVC(maxIter=20)))
