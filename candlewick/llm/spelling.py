@@ -13,7 +13,7 @@ often words occur.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.common import saved
 
-#: Words a task counts before it passes the counts on.
-HELD_WORDS = 500_000
+#: Words a task counts before it passes the counts on; Spark adds those of a task up before it sends them.
+HELD_WORDS = 100_000
 LETTERS = bytes(b if chr(b).isalpha() and b < 128 or b >= 0xC0 else 32 for b in range(256)).lower()
 
 
@@ -31,25 +31,37 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("latin-1", "replace").translate(LETTERS).split()
 
 
-def count_words(docs: DataFrame, least_letters: int = 7, least_count: int = 2) -> DataFrame:
-    """``word``, ``n``: words of all texts and how often they occur. Null texts have none."""
+def count_words(
+    docs: DataFrame,
+    least_letters: int = 7,
+    least_count: int = 2,
+    text_of: Callable[..., str | None] = lambda text: text,
+    columns: Sequence[str] = ("text",),
+) -> DataFrame:
+    """``word``, ``n``: words of all texts and how often they occur. Null texts have none.
+
+    ``text_of`` makes the text of a document from the values of its ``columns``, for texts
+    that need some work first. It runs where the words are counted, one document at a time,
+    so that no second Python process a core has to hold the texts.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[bytes] = Counter()
 
         def passed_on() -> pa.RecordBatch:
-            words = [w.decode("latin-1") for w in total]
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(list(total.values()), pa.int64())], ["word", "n"])
+            words = pa.array((w.decode("latin-1") for w in total), pa.string(), size=len(total))
+            return pa.RecordBatch.from_arrays([words, pa.array(total.values(), pa.int64(), size=len(total))], ["word", "n"])
 
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                total.update(w for w in words_of(text) if len(w) >= least_letters)
+            for row in zip(*batch.columns):
+                values = [v.as_py() for v in row]
+                total.update(w for w in words_of(text_of(*values)) if len(w) >= least_letters)
                 if len(total) >= HELD_WORDS:
                     yield passed_on()
                     total.clear()
         yield passed_on()
 
-    found = docs.select("text").mapInArrow(counted, "word string, n long")
+    found = docs.select(*columns).mapInArrow(counted, "word string, n long")
     return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
@@ -140,6 +152,9 @@ def spelling_groups(words: DataFrame, ratio: int = 10) -> DataFrame:
     )
 
 
-def spelling_report(docs: DataFrame) -> DataFrame:
-    """Spelling groups of all words of 7 letters or more that occur at least twice."""
-    return spelling_groups(saved(count_words(docs), "spelling_words"))
+def spelling_report(docs: DataFrame, **reading) -> DataFrame:
+    """Spelling groups of all words of 7 letters or more that occur at least twice.
+
+    ``reading`` can name ``text_of`` and ``columns``, see :func:`count_words`.
+    """
+    return spelling_groups(saved(count_words(docs, **reading), "spelling_words"))

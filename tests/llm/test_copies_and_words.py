@@ -106,6 +106,20 @@ def test_words_are_runs_of_latin_letters(docs, rows, careless, empty):
     assert spelling.spelling_report(careless).count() > 0 and spelling.spelling_report(empty).count() == 0
 
 
+def test_words_are_counted_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "HELD_WORDS", 50)
+    rows = [(i, " ".join(f"letters{chr(97 + (i + j) % 26)}{chr(97 + j)}" for j in range(20))) for i in range(60)] + [(60, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    want = Counter(w for _, text in rows for w in (text or "").split())
+    assert {r.word: r.n for r in spelling.count_words(df, least_count=1).collect()} == want
+
+
+def test_texts_can_be_made_where_their_words_are_counted(spark):
+    df = spark.createDataFrame([(1, "first"), (2, "first"), (3, None)], "doc_id long, text string")
+    made = spelling.count_words(df, text_of=lambda doc_id, text: f"{text or 'missing'}document again {doc_id}", columns=("doc_id", "text"))
+    assert {r.word: r.n for r in made.collect()} == {"firstdocument": 2}
+
+
 def slow_audit(rows, least_docs, top):
     split = lambda t: re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     docs_with, uses, sources = Counter(), defaultdict(Counter), defaultdict(set)
