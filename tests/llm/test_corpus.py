@@ -89,6 +89,28 @@ def test_verified_guesses_equal_exact_merging(encoder, library):
     assert any(g != e for g, e in zip(guessed, exact)), "some guesses must fail for the check to matter"
 
 
+def test_merging_looks_up_each_pair_once(encoder, monkeypatch):
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+    word = encoder._letter_ids("internationalisations" + bpe.END)
+    whole = encoder.merge(word)
+    tables = {name: Counted(value) for name, value in vars(encoder).items() if name in ("ranks", "merges")}
+    for name, table in tables.items():
+        monkeypatch.setattr(encoder, name, table)
+    assert encoder.merge(word) == whole
+    assert 0 < sum(t.lookups for t in tables.values()) <= 3 * len(word)
+
+
+def test_plain_ascii_text_is_split_like_any_other(encoder):
+    text = "".join(f"it{chr(c)}s {chr(c)}'ll{chr(c)}9A" for c in range(128))
+    assert bpe.split_words(text) == bpe.split_words(text + " é")[:-1]
+
+
 def test_every_letter_is_split_and_folded_like_the_library(encoder, library):
     odd = []
     for start in range(0, 0x20000, 64):
