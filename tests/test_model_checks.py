@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import models as mdl
-from candlewick.operators.drift import distribution_distances
+from candlewick.operators.drift import bucket_ends, distribution_distances
 from candlewick.operators.metrics import roc_auc
 from candlewick.operators.prints import judge_prints
 from candlewick.plans import model_checks
@@ -92,3 +92,12 @@ def test_correction_rises_and_has_the_observed_mean(rows):
     scored = sorted((r.probability[1], r.calibrated_prob_up) for r in corrected.transform(test).collect())
     values = [c for _, c in scored]
     assert values == sorted(values) and 0 <= values[0] <= values[-1] <= 1
+
+
+def test_single_values_are_counted_only_where_the_largest_difference_can_be(spark):
+    # the new values lag behind until bucket 50 and then catch up
+    counts = [("x", float(b), 10, 4 if b < 50 else 16, 0.0, 0.0) for b in range(100)]
+    totals = spark.createDataFrame(counts, "feature string, bucket double, old long, new long, old_sum double, new_sum double")
+    ends = sorted(bucket_ends(totals).collect())
+    assert {r.end_gap for r in ends} == {0.3}
+    assert [r.bucket for r in ends if r.bound > r.end_gap] == [49.0, 50.0, 51.0]
